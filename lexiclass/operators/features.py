@@ -55,8 +55,10 @@ def bucket_counts(buckets: Column | str) -> Column:
     prev_ends = F.concat(F.array(F.lit(0)),
                          F.slice(F.transform(ends, lambda e: e["end"]), 1,
                                  F.greatest(F.size(ends) - 1, F.lit(0))))
-    return F.zip_with(ends, prev_ends, lambda e, p: F.struct(
+    runs = F.zip_with(ends, prev_ends, lambda e, p: F.struct(
         e["bucket"].alias("bucket"), (e["end"] - p).cast("long").alias("tf")))
+    # An empty array still zips with the leading 0 of prev_ends; drop that run.
+    return F.filter(runs, lambda r: r["bucket"].isNotNull())
 
 
 def explode_bucket_counts(df: DataFrame, buckets_col: str = "buckets",

@@ -258,3 +258,11 @@ def approx_doc_length_quantiles(spark: SparkSession, data_dir: str, accuracy: in
                   .select("file", "n_docs", F.col("q")[0].cast("long").alias("p50"),
                           F.col("q")[1].cast("long").alias("p90"),
                           F.col("q")[2].cast("long").alias("p99")))
+
+
+def read_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each labeled-lines file as text, read it back with stable ids."""
+    from lexiclass.sources.lines import read_numbered_lines, write_line_folders
+    out_dir = out_dir or scratch_path(spark, "line_files")
+    write_line_folders(_lines(spark, data_dir), out_dir)
+    return read_numbered_lines(spark, out_dir, ("file",)).select("doc_id", "file", "value")

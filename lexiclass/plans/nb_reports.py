@@ -306,3 +306,26 @@ def write_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return (spark.read.text(f"{out_dir}/text")
                  .select(F.regexp_extract(F.input_file_name(), r"dataset=([^/]+)/", 1)
                          .alias("dataset"), F.col("value").alias("line")))
+
+
+def reference_split_evaluation(spark: SparkSession, data_dir: str, seed: int = 42,
+                               out_dir: str | None = None) -> DataFrame:
+    """The original job's reports with its own random 70/30 split.
+
+    ``randomSplit`` samples each partition, so membership depends on how the
+    input is partitioned; the hash split of :func:`nb_evaluate` does not. The
+    rest follows the original job: label in the features, bounded-set
+    candidates, largest share walked first.
+    """
+    out_dir = out_dir or scratch_path(spark, "reference_split_evaluation")
+    lines = tables.labeled_lines(spark, data_dir, [TRAIN_FILE, VALIDATION_FILE])
+    docs = usable_documents(lines, leak_label=True)
+    train_part, test_part = docs.where(F.col("file") == TRAIN_FILE).randomSplit([0.7, 0.3], seed)
+    scored = (test_part.withColumn("dataset", F.lit("test"))
+              .unionByName(docs.where(F.col("file") == VALIDATION_FILE)
+                               .withColumn("dataset", F.lit("validation")))
+              .select("doc_id", "dataset", "label", "buckets"))
+    sd = fit_and_score(train_part, scored)
+    hist = outcome_histogram(outcome_rows(candidate_outcomes(sd, compat=True)))
+    return write_histogram_folders(spark, hist.select("dataset", "outcome", "confidence", "n"),
+                                   out_dir)
