@@ -64,6 +64,12 @@ def unigrams_and_bigrams(parts: Column | str) -> Column:
         .otherwise(F.array(z["x"], F.concat(z["x"], F.lit(" "), z["nxt"])))))
 
 
+def ngram_terms(text: Column | str) -> Column:
+    """The n-gram analyzer as one expression: word parts, then unigrams and
+    bigrams (the parts are computed twice per row, never per element)."""
+    return unigrams_and_bigrams(word_parts(text))
+
+
 def with_ngram_terms(df: DataFrame, text: Column | str, out: str = "terms") -> DataFrame:
     """Add the n-gram analyzer's terms: word parts, then unigrams and bigrams.
 
@@ -76,6 +82,11 @@ def with_ngram_terms(df: DataFrame, text: Column | str, out: str = "terms") -> D
               .drop(tmp))
 
 
+def _code_points(s: Column) -> Column:
+    """The characters of a string, one per code point ('' gives [])."""
+    return F.filter(F.split(s, ""), lambda c: c != "")
+
+
 def java_string_hash(term: Column | str) -> Column:
     """``String.hashCode`` of the term as a signed 32-bit value (bigint).
 
@@ -91,7 +102,7 @@ def java_string_hash(term: Column | str) -> Column:
         pair = F.pmod(F.pmod(h * 31 + high, F.lit(MASK32)) * 31 + low, F.lit(MASK32))
         return F.when(u < 0x10000, bmp).otherwise(pair)
 
-    units = F.transform(F.split(_col(term), ""), lambda c: F.ascii(c).cast("long"))
+    units = F.transform(_code_points(_col(term)), lambda c: F.ascii(c).cast("long"))
     return F.aggregate(units, F.lit(0).cast("long"), step,
                        lambda h: F.when(h >= 2147483648, h - MASK32).otherwise(h))
 
@@ -121,7 +132,7 @@ def part_hash_states(parts: str) -> Column:
 
     start = F.struct(F.lit(0).cast("long").alias("h"), F.lit(1).cast("long").alias("p"))
     return F.transform(F.col(parts), lambda part: F.aggregate(
-        F.transform(F.split(part, ""), lambda c: F.ascii(c).cast("long")), start, step))
+        F.transform(_code_points(part), lambda c: F.ascii(c).cast("long")), start, step))
 
 
 def _mulmod32(a: Column, b: Column) -> Column:

@@ -79,10 +79,20 @@ class NaiveBayesScorer:
         return self.class_array()[index]
 
 
+_VECTORIZERS: dict[tuple[int, int], CountVectorizerModel] = {}
+
+
 def _vocabulary_vectorizer(num_features: int, input_col: str, output_col: str) -> CountVectorizerModel:
-    # Bucket numbers act as a fixed vocabulary, so bucket b lands at index b.
-    return CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(num_features)], inputCol=input_col, outputCol=output_col)
+    """Bucket numbers as a fixed vocabulary, so bucket b lands at index b.
+
+    The vocabulary is built once per Spark context and bucket count.
+    """
+    from pyspark import SparkContext
+    key = (id(SparkContext._active_spark_context), num_features)
+    if key not in _VECTORIZERS:
+        _VECTORIZERS[key] = CountVectorizerModel.from_vocabulary(
+            [str(i) for i in range(num_features)], inputCol="_bucket_names", outputCol="_vector")
+    return _VECTORIZERS[key].copy({}).setInputCol(input_col).setOutputCol(output_col)
 
 
 def with_feature_vector(df: DataFrame, num_features: int, buckets_col: str = "buckets",

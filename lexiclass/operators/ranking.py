@@ -77,7 +77,7 @@ def bounded_set_candidates(scores: Column | str, share_arr: Column | str,
     distinct_head = F.transform(
         F.filter(F.zip_with(head, previous, lambda c, p: F.struct(
             c.alias("c"), (p.isNull() | (c["score"] != p["score"])).alias("first"))),
-            lambda z: z["first"]),
+            lambda z: z["c"].isNotNull() & z["first"]),
         lambda z: z["c"])
     kept = F.slice(distinct_head, 1, max(k - 1, 0)) if k > 1 else \
         F.array().cast(f"array<{_CANDIDATE}>")
