@@ -12,6 +12,7 @@ stages, in parallel, on fold columns fixed by a hash of the document id.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -52,6 +53,13 @@ def regression(label_col: str, num_features: int, reg: float, max_iter: int,
     return hashing, lr
 
 
+def with_class_count(col: Column, name: str, num_classes: int) -> Column:
+    """Declare the number of classes in the column's ML metadata, so a fit on
+    data that happens to hold only some of them keeps all K outputs."""
+    return col.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": num_classes,
+                                                 "name": name}})
+
+
 @dataclass
 class ClassMapping:
     """Class labels in ascending order; index i is label ``labels[i]``."""
@@ -86,7 +94,8 @@ def fit_multiclass(train: DataFrame, num_features: int = DEFAULT_FEATURES,
         raise ValueError("too many classes x buckets for one model")
     family = "multinomial" if len(mapping.labels) > 2 else "binomial"
     hashing, lr = regression("class_index", num_features, reg, max_iter, family)
-    data = train.select(text_col, mapping.index_of(label_col).alias("class_index"))
+    data = train.select(text_col, with_class_count(mapping.index_of(label_col), "class_index",
+                                                   len(mapping.labels)))
     model = Pipeline(stages=[tokenizer_stage(text_col), hashing, lr]).fit(data)
     return model, mapping
 
@@ -146,7 +155,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, target_col: str = "tar
     """
     tokenizer = tokenizer_stage(text_col)
     words = (tokenizer.transform(train)
-             .select("words", F.col(target_col).cast("double").alias("target"),
+             .select("words", with_class_count(F.col(target_col).cast("double"), "target", 2),
                      F.col(fold_col).cast("int").alias("fold"))
              .checkpoint(eager=True))
     hashing, lr = regression("target", grid_features[0], grid_reg[0], max_iter, "binomial")
@@ -158,9 +167,10 @@ def cross_validate(spark: SparkSession, train: DataFrame, target_col: str = "tar
                         evaluator=evaluator, foldCol="fold", parallelism=parallelism)
     cv_model = cv.fit(words)
     settings = [(int(m[hashing.numFeatures]), float(m[lr.regParam])) for m in grid]
-    scores = list(cv_model.avgMetrics)
-    best_i = max(range(len(scores)), key=lambda i: (scores[i], -i))
-    rows = [(f, r, float(a), i == best_i) for i, ((f, r), a) in enumerate(zip(settings, scores))]
+    # A fold without both classes has no AUC; such a setting cannot win.
+    scores = [None if math.isnan(a) else float(a) for a in cv_model.avgMetrics]
+    best_i = max(range(len(scores)), key=lambda i: (scores[i] is not None, scores[i] or 0.0, -i))
+    rows = [(f, r, a, i == best_i) for i, ((f, r), a) in enumerate(zip(settings, scores))]
     metrics = spark.createDataFrame(
         rows, "num_features int, reg_param double, avg_auc double, best boolean")
     best = cv_model.bestModel

@@ -3,7 +3,7 @@ shared documents table."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,11 +117,10 @@ def _quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_lr(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Quality flag of held-out documents from tokenize -> hash -> LR."""
     rows = _quality_documents(spark, data_dir).withColumn("split", split_name("doc_id", seed))
-    train = tables.spread(rows.where(F.col("split") == "train")
-                          .select("text", F.col("quality").cast("double").alias("target")))
+    train = tables.spread(rows.where(F.col("split") == "train").select(
+        "text", logistic.with_class_count(F.col("quality").cast("double"), "target", 2)))
     hashing, lr = logistic.regression("target", logistic.DEFAULT_FEATURES, logistic.DEFAULT_REG,
                                       logistic.DEFAULT_MAX_ITER, "binomial")
-    from pyspark.ml import Pipeline
     model = Pipeline(stages=[logistic.tokenizer_stage(), hashing, lr]).fit(train)
     test = rows.where(F.col("split") == "test").select("doc_id", "quality", "text")
     scored = logistic.binary_probability(model, test, ("doc_id", "quality"))
