@@ -38,10 +38,12 @@ MAX_COEFFICIENTS = 10_000_000
 
 
 def tokenizer_stage(text_col: str = "text", words_col: str = "words") -> SQLTransformer:
-    """Lowercase, split at white space (see ``whitespace_words``)."""
+    """Lowercase, split at white space (see ``whitespace_words``); a null
+    text has no words."""
     pattern = WORD_PATTERN.replace("\\", "\\\\")
     return SQLTransformer(statement=(
-        f"SELECT *, regexp_extract_all(lower({text_col}), '{pattern}', 0) AS {words_col} "
+        f"SELECT *, regexp_extract_all(lower(coalesce({text_col}, '')), '{pattern}', 0) "
+        f"AS {words_col} "
         "FROM __THIS__"))
 
 

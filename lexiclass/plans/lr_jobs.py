@@ -110,7 +110,8 @@ def lr_holdout_auc(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def _quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read_table(spark, data_dir, tables.DOCUMENTS).select("doc_id", "text")
-    labels = tables.read_table(spark, data_dir, tables.DOCUMENT_LABELS).select("doc_id", "quality")
+    labels = (tables.read_table(spark, data_dir, tables.DOCUMENT_LABELS)
+              .select("doc_id", "quality").where(F.col("quality").isNotNull()))
     return docs.join(labels, "doc_id")
 
 
