@@ -37,19 +37,18 @@ def read_corpus_dir(spark: SparkSession, data_dir: str, root: str = ROOT,
 def corpus_inventory(spark: SparkSession, data_dir: str, root: str = ROOT) -> DataFrame:
     """Paths kept or skipped, and why, per class folder.
 
-    n_versions counts the distinct crawl times over the group's log rows;
-    it is computed from distinct (category, status, listed_at) triples, so
-    no group collects its paths.
+    One grouping by path gives each path's latest listing and its crawl
+    times; n_versions counts distinct crawl times per (category, status)
+    from those, so no group collects its paths.
     """
     log = listing_log(spark, data_dir)
-    paths = corpus.classify_paths(corpus.latest_listings(log), root)
+    paths = corpus.classify_paths(corpus.latest_listings(log, with_crawls=True), root)
     per_group = (paths.groupBy("category", "status")
                       .agg(F.count(F.lit(1)).alias("n_paths"),
                            F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("n_bytes")))
-    versions = (log.select("path", "listed_at").distinct()
-                   .join(paths.select("path", "category", "status"), "path")
-                   .groupBy("category", "status", "listed_at").agg(F.lit(1).alias("one"))
-                   .groupBy("category", "status").agg(F.count(F.lit(1)).alias("n_versions")))
+    versions = (paths.select("category", "status", F.explode("crawls").alias("listed_at"))
+                     .groupBy("category", "status", "listed_at").agg(F.lit(1).alias("one"))
+                     .groupBy("category", "status").agg(F.count(F.lit(1)).alias("n_versions")))
     return (per_group.join(versions, ["category", "status"], "left")
                      .select("category", "status", "n_paths", "n_bytes",
                              F.coalesce("n_versions", F.lit(0)).cast("long").alias("n_versions")))

@@ -238,13 +238,14 @@ def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.00
     term occurrences, with their counts.
 
     The counts are exact (partial aggregation per term), which meets any
-    error bound; the total is a scalar subquery over the same counts.
+    error bound. They are checkpointed to the shared checkpoint folder, so
+    the total is summed from them instead of tokenizing the lines again.
     """
     docs = with_ngram_terms(_usable(spark, data_dir, ["out"]), "text")
     rows = docs.select(F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
-    counts = rows.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.select(F.sum("est_count")).scalar()
-    return counts.where(F.col("est_count") >= total * min_share).select("term", "est_count")
+    counts = rows.groupBy("term").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("est_count") >= F.lit(total * min_share)).select("term", "est_count")
 
 
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

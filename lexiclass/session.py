@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes (broadcast only below the measured
-# threshold, skewed join partitions split), and timestamps are UTC.
+# threshold, skewed join partitions split), timestamps are UTC, and
+# streaming state (one entry per distinct post) lives in RocksDB on local
+# disk rather than on the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

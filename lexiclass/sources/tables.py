@@ -35,18 +35,13 @@ def labeled_lines(spark: SparkSession, data_dir: str, files: list[str] | None =
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores; return large inputs unchanged.
+    """Spread an input with fewer partitions than cores over all cores.
 
     Tokenizing is CPU-bound per row, and a small table stored as one Parquet
-    row group would otherwise run in one task. An input whose estimated
-    size could not fill one split per core is round-robin repartitioned;
-    anything larger already has enough splits and is not shuffled.
+    row group would otherwise run in one task. Large inputs already have a
+    split per block and are returned unchanged, without a shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
-                      .rstrip("b").rstrip("B"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < split_bytes * cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
