@@ -148,7 +148,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, target_col: str = "tar
                    fold_col: str = "fold", text_col: str = "text",
                    grid_features: tuple[int, ...] = GRID_FEATURES,
                    grid_reg: tuple[float, ...] = GRID_REG, max_iter: int = DEFAULT_MAX_ITER,
-                   parallelism: int = 4) -> TuningResult:
+                   parallelism: int = 9) -> TuningResult:
     """Grid-search bucket count and penalty by AUC over the given folds.
 
     Returns the metrics table (num_features, reg_param, avg_auc, best) and

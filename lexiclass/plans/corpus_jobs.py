@@ -116,9 +116,12 @@ def prepare_corpus_to(spark: SparkSession, log: DataFrame, out_dir: str, root: s
     return written
 
 
-def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   root: str = ROOT, mode: str = "overwrite") -> DataFrame:
+    """Numbered classes and one labeled line per kept file, written under
+    ``out_dir`` (see :func:`prepare_corpus_to`)."""
     out_dir = out_dir or scratch_path(spark, "prepared_corpus")
-    return prepare_corpus_to(spark, listing_log(spark, data_dir), out_dir)
+    return prepare_corpus_to(spark, listing_log(spark, data_dir), out_dir, root, mode=mode)
 
 
 def write_labeled_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,5 +1,8 @@
-"""DuckDB SQL stating the results of the corpus jobs that need no text
-decoding (paths, statuses and class numbers)."""
+"""DuckDB SQL stating the results of the corpus jobs.
+
+ISO-8859-1 decoding maps every byte to the character with that number; in
+DuckDB it is spelled out byte by byte from the hex form of the content.
+"""
 
 _PATHS = r"""
 WITH latest AS (
@@ -42,3 +45,31 @@ idx AS (
   FROM (SELECT DISTINCT category FROM classified WHERE status = 'kept')
 )
 SELECT c.path, c.category, i.label FROM classified c JOIN idx i USING (category) WHERE c.status = 'kept'"""
+
+
+_KEPT = _PATHS + r""",
+kept AS (
+  SELECT path, category,
+         array_to_string([chr(('0x' || substr(hex(content), 2 * i + 1, 2))::INTEGER)
+                          for i in range(octet_length(content))], '') AS text
+  FROM classified WHERE status = 'kept'
+),
+idx AS (
+  SELECT row_number() OVER (ORDER BY category COLLATE "C")::BIGINT AS label, category
+  FROM (SELECT DISTINCT category FROM kept)
+)"""
+
+READ_CORPUS_DIR = _KEPT + r"""
+SELECT path, category, text FROM kept"""
+
+STRIP_LINE_BREAKS = _KEPT + r"""
+SELECT path, regexp_replace(text, '[\r\n]+', ' ', 'g') AS text FROM kept"""
+
+PREPARE_CORPUS = _KEPT + r"""
+SELECT k.path, k.category, i.label,
+       i.label::VARCHAR || '|||' || regexp_replace(k.text, '[\r\n]+', ' ', 'g') AS line
+FROM kept k JOIN idx i USING (category)"""
+
+WRITE_LABELED_LINES = "SELECT line FROM (" + PREPARE_CORPUS + ")"
+
+WRITE_LABEL_INDEX = BUILD_LABEL_INDEX

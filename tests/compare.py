@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -21,7 +22,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Timestamps as naive UTC; DuckDB returns them with a UTC zone."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _norm(v):
+    v = _plain(v)
     if isinstance(v, float):
         return ("f", round(v, 6))
     if isinstance(v, decimal.Decimal):
@@ -46,8 +55,8 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    got = [tuple(r) for r in spark_df.collect()]
-    expected = [tuple(r) for r in con.sql(sql).fetchall()]
+    got = [tuple(_plain(v) for v in r) for r in spark_df.collect()]
+    expected = [tuple(_plain(v) for v in r) for r in con.sql(sql).fetchall()]
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     got.sort(key=lambda r: tuple(_norm(v) for v in r))
     expected.sort(key=lambda r: tuple(_norm(v) for v in r))
