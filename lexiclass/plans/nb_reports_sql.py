@@ -26,13 +26,14 @@ usable AS (
     AND isfinite(TRY_CAST(raw_label AS DOUBLE))
 )"""
 
-def term_ctes(source):
+def term_ctes(source: str, from_cte: str = "usable") -> str:
+    """Parts, terms, bucket counts and term count per doc_id of ``from_cte``."""
     return r"""
 doc_parts AS (
   SELECT doc_id, regexp_extract_all(
            regexp_replace(lower(""" + source + r"""), '([\p{L}\p{M}])''s([^\p{L}\p{M}\p{Nd}]|$)', '\1\2', 'g'),
            '[\p{L}\p{M}]+|\p{Nd}+') AS parts
-  FROM usable
+  FROM """ + from_cte + r"""
 ),
 doc_terms AS (
   SELECT doc_id, CASE WHEN len(parts) = 0 THEN []::VARCHAR[] ELSE flatten(
@@ -54,8 +55,18 @@ doc_buckets AS (
 ),
 doc_len AS (SELECT doc_id, len(terms)::BIGINT AS n FROM doc_terms)"""
 
-MODEL_CTES = r"""
-train AS (SELECT doc_id, label FROM usable WHERE file = 'input' AND split = 'train'),
+TRAIN_SPLIT = "train AS (SELECT doc_id, label FROM usable WHERE file = 'input' AND split = 'train'),"
+
+SCORED_SPLIT = r"""scored_docs AS (
+  SELECT doc_id, label, CASE WHEN file = 'validation' THEN 'validation' ELSE 'test' END AS dataset
+  FROM usable WHERE file = 'validation' OR (file = 'input' AND split = 'test')
+),"""
+
+
+def model_ctes(train: str = TRAIN_SPLIT, scored: str = SCORED_SPLIT) -> str:
+    """Fit on ``train`` (doc_id, label) and score ``scored`` (doc_id, label,
+    dataset): priors, counts, scores, shares, top 3, survivors, outcomes."""
+    return "\n" + train + r"""
 classes AS (
   SELECT t.label AS class, count(*) AS n_docs, sum(l.n)::BIGINT AS n_terms
   FROM train t JOIN doc_len l USING (doc_id) GROUP BY t.label
@@ -69,10 +80,7 @@ counts AS (
   SELECT t.label AS class, b.bucket, sum(b.tf)::BIGINT AS n
   FROM train t JOIN doc_buckets b USING (doc_id) GROUP BY ALL
 ),
-scored_docs AS (
-  SELECT doc_id, label, CASE WHEN file = 'validation' THEN 'validation' ELSE 'test' END AS dataset
-  FROM usable WHERE file = 'validation' OR (file = 'input' AND split = 'test')
-),
+""" + scored + r"""
 dot AS (
   SELECT d.doc_id, c.class, sum(b.tf * ln(1 + c.n)) AS s
   FROM scored_docs d JOIN doc_buckets b USING (doc_id) JOIN counts c ON c.bucket = b.bucket
@@ -105,6 +113,9 @@ outcomes AS (
 )"""
 
 
+MODEL_CTES = model_ctes()
+
+
 
 def _with(*tails: str) -> str:
     return "WITH" + LINE_CTES + "," + term_ctes("text") + "," + MODEL_CTES + "".join(tails)
@@ -214,3 +225,25 @@ names AS (
 SELECT p.doc_id, p.dataset, l.category AS label_category, n.category AS predicted_category,
        p.prediction = p.label AS correct
 FROM predictions p LEFT JOIN names l ON l.label = p.label LEFT JOIN names n ON n.label = p.prediction""")
+
+
+def _shared_documents(class_col: str) -> str:
+    """Naive Bayes on the documents table with ``class_col`` as the class:
+    train split by doc_id, test documents scored (dataset 'test')."""
+    return "WITH" + r"""
+docs AS (
+  SELECT doc_id, coalesce(text, '') AS text, """ + class_col + r""" AS label,
+         CASE WHEN ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 100 < 70
+              THEN 'train' ELSE 'test' END AS split
+  FROM documents
+),""" + term_ctes("text", "docs") + "," + model_ctes(
+        "train AS (SELECT doc_id, label FROM docs WHERE split = 'train' AND label IS NOT NULL),",
+        "scored_docs AS (SELECT doc_id, label, 'test' AS dataset FROM docs WHERE split = 'test'),")
+
+
+LANGUAGE_ID_NB = _shared_documents("lang") + PREDICTIONS_CTE + r"""
+SELECT doc_id, label AS lang, prediction, share FROM predictions"""
+
+SOURCE_OUTCOME_HISTOGRAM = _shared_documents("source") + r"""
+SELECT outcome, round(confidence, 2)::DECIMAL(9,2) AS confidence, count(*)::BIGINT AS n
+FROM outcomes GROUP BY ALL"""

@@ -15,3 +15,53 @@ SELECT post_id, arg_min(posted_at, received_at) AS posted_at, arg_min(subject, r
        min(received_at) AS first_received_at, count(*)::BIGINT AS deliveries,
        (epoch_us(min(received_at)) - epoch_us(arg_min(posted_at, received_at))) / 1e6 AS delay_seconds
 FROM post_stream GROUP BY post_id"""
+
+from lexiclass.plans.nb_reports_sql import LINE_CTES, model_ctes, term_ctes
+
+_POSTS = "WITH" + LINE_CTES + r""",
+posts AS (
+  SELECT post_id, arg_min(posted_at, received_at) AS posted_at,
+         arg_min(coalesce(body, ''), received_at) AS body
+  FROM post_stream GROUP BY post_id
+),
+term_input AS (
+  SELECT 'L' || doc_id::VARCHAR AS doc_id, text FROM usable WHERE file = 'out'
+  UNION ALL SELECT 'P' || post_id::VARCHAR, body FROM posts
+),""" + term_ctes("text", "term_input") + "," + model_ctes(
+    "train AS (SELECT 'L' || doc_id::VARCHAR AS doc_id, label FROM usable WHERE file = 'out'),",
+    "scored_docs AS (SELECT 'P' || post_id::VARCHAR AS doc_id, NULL::DOUBLE AS label, "
+    "'post' AS dataset FROM posts),") + r""",
+names AS (
+  SELECT label::DOUBLE AS label, CASE WHEN count(DISTINCT category) = 1 THEN min(category) END AS category
+  FROM label_index GROUP BY 1
+),
+predicted AS (
+  SELECT substr(s.doc_id, 2)::BIGINT AS post_id, s.class AS predicted_label, s.share
+  FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, class) AS r FROM shared) s
+  WHERE s.r = 1
+),
+classified AS (
+  SELECT p.post_id, o.posted_at, p.predicted_label, p.share, n.category
+  FROM predicted p JOIN posts o USING (post_id) LEFT JOIN names n ON n.label = p.predicted_label
+)"""
+
+CLASSIFY_POST_STREAM = _POSTS + r"""
+SELECT post_id, posted_at, predicted_label, share, category FROM classified"""
+
+SUGGEST_POST_CLASSES = _POSTS + r"""
+SELECT substr(k.doc_id, 2)::BIGINT AS post_id, k.rank::INTEGER AS rank, k.class AS label,
+       n.category, k.share
+FROM kept k LEFT JOIN names n ON n.label = k.class"""
+
+STREAM_CLASS_VOLUME_HOURLY = _POSTS + r"""
+SELECT date_trunc('hour', posted_at) AS hour, category, count(*)::BIGINT AS n_posts
+FROM classified GROUP BY ALL"""
+
+STREAM_ACCURACY = _POSTS + r""",
+current_labels AS (""" + MERGE_POST_LABELS + r"""),
+index_names AS (SELECT DISTINCT lower(trim(category)) AS category FROM label_index)
+SELECT l.category, count(*)::BIGINT AS n_labeled,
+       count(*) FILTER (WHERE lower(trim(c.category)) = l.category)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE lower(trim(c.category)) = l.category) / count(*) AS accuracy
+FROM current_labels l JOIN index_names USING (category) JOIN classified c USING (post_id)
+GROUP BY l.category"""
