@@ -247,3 +247,46 @@ SELECT doc_id, label AS lang, prediction, share FROM predictions"""
 SOURCE_OUTCOME_HISTOGRAM = _shared_documents("source") + r"""
 SELECT outcome, round(confidence, 2)::DECIMAL(9,2) AS confidence, count(*)::BIGINT AS n
 FROM outcomes GROUP BY ALL"""
+
+
+COMPAT_CTES = r""",
+compat_base AS (
+  SELECT *, max(class) OVER (PARTITION BY doc_id) AS last_class FROM shared
+),
+head AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id, score ORDER BY class) AS dup
+  FROM compat_base WHERE class < last_class
+),
+head_kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, class) AS r
+                 FROM head WHERE dup = 1)
+  WHERE r <= 2
+),
+compat_cands AS (
+  SELECT doc_id, dataset, label, class, score, share FROM head_kept
+  UNION ALL
+  SELECT b.doc_id, b.dataset, b.label, b.class, b.score, b.share FROM compat_base b
+  WHERE b.class = b.last_class
+    AND NOT EXISTS (SELECT 1 FROM head_kept k WHERE k.doc_id = b.doc_id AND k.score = b.score)
+),
+compat_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, class) AS rank FROM compat_cands
+),
+compat_walk AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY share DESC, class) AS walk
+  FROM compat_cands WHERE share > 0.32
+),
+compat_outcomes AS (
+  SELECT doc_id, dataset, walk AS rank, CASE WHEN class = label THEN 'TP' ELSE 'FP' END AS outcome,
+         share AS confidence
+  FROM (SELECT *, min(CASE WHEN class = label THEN walk END) OVER (PARTITION BY doc_id) AS hit
+        FROM compat_walk)
+  WHERE hit IS NULL OR walk <= hit
+)"""
+
+TOP_K_CLASSES_COMPAT = _with(COMPAT_CTES, r"""
+SELECT doc_id, rank::INTEGER AS rank, class, score, share FROM compat_ranked""")
+
+NB_EVALUATE_COMPAT = "WITH" + LINE_CTES + "," + term_ctes("value") + "," + MODEL_CTES + COMPAT_CTES + r"""
+SELECT dataset, outcome, round(confidence, 2)::DECIMAL(9,2) AS confidence, count(*)::BIGINT AS n
+FROM compat_outcomes GROUP BY ALL"""
