@@ -46,7 +46,7 @@ def parse_labeled_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     lines = _lines(spark, data_dir)
     if on_error == "quarantine":
         out_dir = out_dir or scratch_path(spark, "quarantine")
-        line_ops.quarantined_lines(lines).write.mode("overwrite").parquet(out_dir)
+        line_ops.quarantined_lines(lines).write.parquet(out_dir)
     return line_ops.parse_labeled_lines(lines, on_error)
 
 
@@ -180,7 +180,7 @@ def dedupe_labeled_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_path(spark, "deduplicated_lines")
     deduped = (_lines(spark, data_dir).groupBy("file", "value")
                .agg(F.min("line_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
-    deduped.select("doc_id", "file", "value", "copies").write.mode("overwrite").parquet(out_dir)
+    deduped.select("doc_id", "file", "value", "copies").write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -25,12 +25,12 @@ def train_model(spark: SparkSession, lines: DataFrame, model_dir: str,
                 quarantine_dir: str | None = None) -> tuple[PipelineModel, logistic.ClassMapping]:
     """Fit on every usable line and save the model and its class labels."""
     if quarantine_dir:
-        line_ops.quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
+        line_ops.quarantined_lines(lines).write.parquet(quarantine_dir)
     usable = tables.spread(line_ops.parse_labeled_lines(lines))
     model, mapping = logistic.fit_multiclass(usable)
-    model.write().overwrite().save(f"{model_dir}/pipeline")
+    model.save(f"{model_dir}/pipeline")
     spark.createDataFrame([(x,) for x in mapping.labels], "label double") \
-        .write.mode("overwrite").parquet(f"{model_dir}/classes")
+        .write.parquet(f"{model_dir}/classes")
     return model, mapping
 
 
@@ -68,8 +68,8 @@ def cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The 9-setting grid on the training lines; saves the refitted best model."""
     out_dir = out_dir or scratch_path(spark, "lr_tuning")
     result = logistic.cross_validate(spark, _tuning_rows(spark, data_dir))
-    result.model.write().overwrite().save(f"{out_dir}/best_model")
-    result.metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    result.model.save(f"{out_dir}/best_model")
+    result.metrics.write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
@@ -80,8 +80,8 @@ def tune_and_predict(spark: SparkSession, data_dir: str, out_dir: str, seed: int
     and returns the predictions read back.
     """
     result = logistic.cross_validate(spark, _tuning_rows(spark, data_dir, seed))
-    result.metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    result.model.write().overwrite().save(f"{out_dir}/best_model")
+    result.metrics.write.parquet(f"{out_dir}/metrics")
+    result.model.save(f"{out_dir}/best_model")
     lines = line_ops.parse_unlabeled_lines(_out_lines(spark, data_dir))
     held_out = tables.spread(lines.where(split_name("doc_id", seed) == "test"))
     scored = logistic.binary_probability(result.model, held_out.select("doc_id", "text"),

@@ -136,7 +136,7 @@ def nb_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out_dir = out_dir or scratch_path(spark, "nb_evaluate")
     lines = tables.labeled_lines(spark, data_dir, [TRAIN_FILE, VALIDATION_FILE])
-    quarantined_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantined_lines(lines).write.parquet(f"{out_dir}/quarantine")
     hist = evaluation_histogram(spark, data_dir)
     return write_histogram_folders(spark, hist, out_dir)
 
@@ -162,8 +162,8 @@ def nb_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
     """
     out_dir = out_dir or scratch_path(spark, "nb_model")
     classes, counts = nb.fit_tables(_training_documents(spark, data_dir))
-    classes.write.mode("overwrite").parquet(f"{out_dir}/classes")
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    classes.write.parquet(f"{out_dir}/classes")
+    counts.write.parquet(f"{out_dir}/counts")
     return spark.read.parquet(f"{out_dir}/counts")
 
 

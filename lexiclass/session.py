@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,9 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the checkpoint root for one run."""
-    base = checkpoint_root(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused path under the checkpoint root for one run's output.
+
+    Nothing is created here: the writers create the folder, so no earlier
+    output can be replaced.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

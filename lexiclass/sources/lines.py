@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_line_folders(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
+def write_line_folders(lines: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Write each ``file`` value's lines to ``root/file=<name>/`` in line_id
     order, one line per row followed by a line feed.
 
