@@ -43,7 +43,7 @@ def word_parts(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(PART_PATTERN), 0)
 
 
-def _with_next(arr: Column) -> Column:
+def pairs_with_next(arr: Column) -> Column:
     """Pairs (x, nxt) of an array; the last element's ``nxt`` is null.
 
     Lambdas here see only their own variables: a reference to another
@@ -59,7 +59,7 @@ def unigrams_and_bigrams(parts: Column | str) -> Column:
 
     n parts give 2n - 1 terms in order; repeats are kept.
     """
-    return F.flatten(F.transform(_with_next(_col(parts)), lambda z: F.when(
+    return F.flatten(F.transform(pairs_with_next(_col(parts)), lambda z: F.when(
         z["nxt"].isNull(), F.array(z["x"]))
         .otherwise(F.array(z["x"], F.concat(z["x"], F.lit(" "), z["nxt"])))))
 
@@ -157,7 +157,7 @@ def ngram_buckets(states: Column | str, num_buckets: int) -> Column:
         return F.pmod(_mulmod32(a["h"], F.pmod(b["p"] * 31, F.lit(MASK32))) + b["p"] * 32 + b["h"],
                       F.lit(MASK32))
 
-    return F.flatten(F.transform(_with_next(_col(states)), lambda z: F.when(
+    return F.flatten(F.transform(pairs_with_next(_col(states)), lambda z: F.when(
         z["nxt"].isNull(), F.array(_signed_bucket(z["x"]["h"], num_buckets)))
         .otherwise(F.array(_signed_bucket(z["x"]["h"], num_buckets),
                            _signed_bucket(bigram(z["x"], z["nxt"]), num_buckets)))))

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiclass.functions.lines import parsed_label, text_field
 from lexiclass.functions.text import (
-    _with_next, whitespace_words, with_ngram_buckets, with_ngram_terms, word_parts)
+    pairs_with_next, whitespace_words, with_ngram_buckets, with_ngram_terms, word_parts)
 from lexiclass.operators import features, lines as line_ops
 from lexiclass.session import scratch_path
 from lexiclass.sources import tables
@@ -74,7 +73,7 @@ def analyze_ngrams_leaked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _positional_terms(df: DataFrame, parts_col: str = "parts") -> DataFrame:
     """(doc_id, pos, term) for every unigram and bigram of the parts."""
-    per_position = F.transform(_with_next(F.col(parts_col)), lambda z, i: F.when(
+    per_position = F.transform(pairs_with_next(F.col(parts_col)), lambda z, i: F.when(
         z["nxt"].isNull(), F.array(F.struct(i.alias("pos"), z["x"].alias("term"))))
         .otherwise(F.array(F.struct(i.alias("pos"), z["x"].alias("term")),
                            F.struct(i.alias("pos"),
