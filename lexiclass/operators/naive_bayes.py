@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lexiclass.operators.features import NB_FEATURES
 
 # Upper bound on classes x buckets of a model that is broadcast for scoring.
-MAX_MODEL_CELLS = 50_000_000
+MAX_MODEL_CELLS = 10_000_000
 
 
 def fit_tables(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.0,

@@ -266,3 +266,17 @@ def read_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out_dir = out_dir or scratch_path(spark, "line_files")
     write_line_folders(_lines(spark, data_dir), out_dir)
     return read_numbered_lines(spark, out_dir, ("file",)).select("doc_id", "file", "value")
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable lines per file and class, with the class's share of the file
+    (percent), to see how skewed the training data is before fitting.
+
+    One aggregation per (file, label); the per-file totals are a window
+    over those few rows, partitioned by file.
+    """
+    usable = line_ops.parse_labeled_lines(_lines(spark, data_dir))
+    counts = usable.groupBy("file", "label").agg(F.count(F.lit(1)).alias("n_lines"))
+    per_file = Window.partitionBy("file")
+    return counts.select("file", "label", "n_lines",
+                         (F.col("n_lines") * 100.0 / F.sum("n_lines").over(per_file)).alias("share"))

@@ -104,3 +104,8 @@ counted AS (
 SELECT label, rank::INTEGER AS rank, term, n FROM (
   SELECT *, row_number() OVER (PARTITION BY label ORDER BY n DESC, term) AS rank FROM counted)
 WHERE rank <= 10"""
+
+CLASS_BALANCE = _PARSED + r"""
+SELECT file, label, count(*)::BIGINT AS n_lines,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY file) AS share
+FROM usable GROUP BY file, label"""

@@ -65,3 +65,15 @@ SELECT l.category, count(*)::BIGINT AS n_labeled,
        count(*) FILTER (WHERE lower(trim(c.category)) = l.category) / count(*) AS accuracy
 FROM current_labels l JOIN index_names USING (category) JOIN classified c USING (post_id)
 GROUP BY l.category"""
+
+LABELER_OVERRIDES = r"""
+WITH labels AS (SELECT DISTINCT * FROM post_labels),
+last_by AS (SELECT post_id, labeler, max(labeled_at) AS last_at FROM labels GROUP BY ALL),
+marked AS (
+  SELECT l.labeler, EXISTS (SELECT 1 FROM last_by b WHERE b.post_id = l.post_id
+                            AND b.labeler <> l.labeler AND b.last_at > l.labeled_at) AS overridden
+  FROM labels l
+)
+SELECT labeler, count(*)::BIGINT AS n_labels, count(*) FILTER (WHERE overridden)::BIGINT AS n_overridden,
+       count(*) FILTER (WHERE overridden) / count(*) AS override_rate
+FROM marked GROUP BY labeler"""
