@@ -24,11 +24,16 @@ def label_field(value: Column | str) -> Column:
     return F.substring_index(_col(value), SEPARATOR, 1)
 
 
-def text_field(value: Column | str) -> Column:
-    """Everything after the first separator (later separators stay), or ''."""
+def text_field(value: Column | str, truncate: bool = False) -> Column:
+    """Everything after the first separator (later separators stay), or ''.
+
+    ``truncate`` keeps only the part up to a second separator, as a parser
+    that splits the whole line at every separator would.
+    """
     v = _col(value)
     pos = F.instr(v, SEPARATOR)
-    return F.when(pos > 0, v.substr(pos + 3, F.length(v) + 1)).otherwise(F.lit(""))
+    rest = F.when(pos > 0, v.substr(pos + 3, F.length(v) + 1)).otherwise(F.lit(""))
+    return F.substring_index(rest, SEPARATOR, 1) if truncate else rest
 
 
 def parsed_label(value: Column | str) -> Column:

@@ -13,23 +13,22 @@ from lexiclass.functions.lines import (
     fold_number, parsed_label, split_name, text_field, unusable_reason)
 
 
-class UnusableLineError(ValueError):
-    """Raised when parsing is asked to fail on the first unusable line."""
-
-
-def with_label_and_text(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def with_label_and_text(lines: DataFrame, value_col: str = "value",
+                        truncate: bool = False) -> DataFrame:
     """Add ``label`` (null when unusable) and ``text`` to raw lines."""
     return (lines.withColumn("label", parsed_label(value_col))
-                 .withColumn("text", text_field(value_col)))
+                 .withColumn("text", text_field(value_col, truncate)))
 
 
-def parse_labeled_lines(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+def parse_labeled_lines(lines: DataFrame, on_error: str = "quarantine",
+                        truncate: bool = False) -> DataFrame:
     """Usable lines as (doc_id, file, label, text); doc_id = line_id.
 
     ``on_error='fail'`` raises on the first unusable line instead of leaving
-    it to :func:`quarantined_lines`.
+    it to :func:`quarantined_lines`. ``truncate`` drops text after a second
+    separator.
     """
-    parsed = with_label_and_text(lines)
+    parsed = with_label_and_text(lines, truncate=truncate)
     if on_error == "fail":
         parsed = parsed.withColumn(
             "label",
@@ -50,10 +49,10 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
                  .where(F.col("reason").isNotNull()))
 
 
-def parse_unlabeled_lines(lines: DataFrame) -> DataFrame:
+def parse_unlabeled_lines(lines: DataFrame, truncate: bool = False) -> DataFrame:
     """Lines to score: (doc_id, file, text); the label field is ignored."""
     return lines.select(F.col("line_id").alias("doc_id"), "file",
-                        text_field("value").alias("text"))
+                        text_field("value", truncate).alias("text"))
 
 
 def train_test_split(df: DataFrame, key: str = "doc_id", seed: int = 42,

@@ -70,3 +70,11 @@ def test_binarize(spark):
     df = line_ops.parse_labeled_lines(frame(spark, ["1|||a", "01|||b", "1.0|||c", " 1|||d", "2|||e"]))
     targets = [r["target"] for r in line_ops.binarize_label(df).orderBy("doc_id").collect()]
     assert targets == [1.0, 1.0, 1.0, 1.0, 0.0]
+
+
+def test_truncate_drops_text_after_second_separator(spark):
+    df = frame(spark, ["1|||a|||b", "2|||c", "3"])
+    labeled = line_ops.parse_labeled_lines(df, truncate=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in labeled] == ["a", "c", ""]
+    unlabeled = line_ops.parse_unlabeled_lines(df, truncate=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in unlabeled] == ["a", "c", ""]
