@@ -49,8 +49,11 @@ def corpus_inventory(spark: SparkSession, data_dir: str, root: str = ROOT) -> Da
     versions = (paths.select("category", "status", F.explode("crawls").alias("listed_at"))
                      .groupBy("category", "status", "listed_at").agg(F.lit(1).alias("one"))
                      .groupBy("category", "status").agg(F.count(F.lit(1)).alias("n_versions")))
-    return (per_group.join(versions, ["category", "status"], "left")
-                     .select("category", "status", "n_paths", "n_bytes",
+    # Loose files have no category; match groups null-safely.
+    same_group = (per_group["category"].eqNullSafe(versions["category"])
+                  & (per_group["status"] == versions["status"]))
+    return (per_group.join(versions, same_group, "left")
+                     .select(per_group["category"], per_group["status"], "n_paths", "n_bytes",
                              F.coalesce("n_versions", F.lit(0)).cast("long").alias("n_versions")))
 
 

@@ -26,12 +26,20 @@ usable AS (
     AND isfinite(TRY_CAST(raw_label AS DOUBLE))
 )"""
 
+def java_lower(expr: str) -> str:
+    """Lowercasing with the full Unicode rules: a capital sigma that ends a
+    word becomes the final sigma, and a dotted capital I becomes i plus a
+    combining dot (DuckDB's lower() does neither)."""
+    return ("lower(regexp_replace(replace(" + expr + ", 'İ', 'i̇'), "
+            "'([\\p{L}])Σ([^\\p{L}]|$)', '\\1ς\\2', 'g'))")
+
+
 def term_ctes(source: str, from_cte: str = "usable") -> str:
     """Parts, terms, bucket counts and term count per doc_id of ``from_cte``."""
     return r"""
 doc_parts AS (
   SELECT doc_id, regexp_extract_all(
-           regexp_replace(lower(""" + source + r"""), '([\p{L}\p{M}])''s([^\p{L}\p{M}\p{Nd}]|$)', '\1\2', 'g'),
+           regexp_replace(""" + java_lower(source) + r""", '([\p{L}\p{M}])''s([^\p{L}\p{M}\p{Nd}]|$)', '\1\2', 'g'),
            '[\p{L}\p{M}]+|\p{Nd}+') AS parts
   FROM """ + from_cte + r"""
 ),
