@@ -31,7 +31,9 @@ def read_numbered_lines(spark: SparkSession, root: str, group_cols: tuple[str, .
     within each group (for example the ``file`` partition), in file path
     order; it is the same on every read whatever the split size.
     """
-    raw = spark.read.text(root).select(
+    # Partition values are read as strings: a file named "007" stays "007".
+    schema = ", ".join(["value string"] + [f"`{c}` string" for c in group_cols])
+    raw = spark.read.schema(schema).text(root).select(
         *group_cols, "value",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),

@@ -111,13 +111,16 @@ def test_binary_file_folder(spark):
 def test_numbered_lines_do_not_depend_on_splits(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="lines-"), "files")
     values = [f"{i}|||text {i} " + "w" * (i % 50) for i in range(3000)] + ["", "dup", "dup", "cr\r"]
-    df = spark.createDataFrame([(i, "input", v) for i, v in enumerate(values)],
+    df = spark.createDataFrame([(i, "input", v) for i, v in enumerate(values)] + [(0, "007", "x")],
                                "line_id long, file string, value string")
     write_line_folders(df, out)
-    whole = {(r["doc_id"], r["value"]) for r in read_numbered_lines(spark, out, ("file",)).collect()}
+    rows = read_numbered_lines(spark, out, ("file",)).collect()
+    assert [(r["file"], r["doc_id"], r["value"]) for r in rows if r["file"] == "007"] == [("007", 0, "x")]
+    whole = {(r["doc_id"], r["value"]) for r in rows if r["file"] == "input"}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        split = {(r["doc_id"], r["value"]) for r in read_numbered_lines(spark, out, ("file",)).collect()}
+        split = {(r["doc_id"], r["value"]) for r in read_numbered_lines(spark, out, ("file",)).collect()
+                 if r["file"] == "input"}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert whole == split
