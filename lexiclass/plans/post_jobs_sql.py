@@ -77,3 +77,9 @@ marked AS (
 SELECT labeler, count(*)::BIGINT AS n_labels, count(*) FILTER (WHERE overridden)::BIGINT AS n_overridden,
        count(*) FILTER (WHERE overridden) / count(*) AS override_rate
 FROM marked GROUP BY labeler"""
+
+STREAM_LATE_ARRIVALS = r"""
+SELECT posted_at::DATE AS day, count(*)::BIGINT AS n_posts,
+       count(*) FILTER (WHERE delay_seconds > 3600)::BIGINT AS n_late,
+       max(delay_seconds) AS max_delay_seconds
+FROM (""" + STREAM_DEDUPE_POSTS + r""") GROUP BY 1"""
