@@ -232,21 +232,51 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
                      F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms")))
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
-    """Terms of the ``out`` lines whose count is at least ``min_share`` of all
-    term occurrences, with their counts.
-
-    The counts are exact (partial aggregation per term), which meets any
-    error bound. They are checkpointed to the shared checkpoint folder, so
-    the total is summed from them instead of tokenizing the lines again.
+def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.001,
+                     candidate_share: float = 0.0005) -> DataFrame:
+    """Terms of the ``out`` lines with at least ``min_share`` of all term
+    occurrences, with their counts, without shuffling the whole vocabulary.
+
+    Pass 1 counts terms inside each task (pandas over Arrow batches) and keeps
+    a term when it holds at least ``candidate_share`` of that task's
+    occurrences. A term whose global share reaches ``candidate_share`` must
+    reach it in at least one task, so no such term is missed, and each task
+    sends at most 1 / candidate_share candidates. Pass 2 counts the candidates
+    exactly. Reported counts are exact; terms below ``min_share`` are left out.
     """
-    docs = with_ngram_terms(_usable(spark, data_dir, ["out"]), "text")
-    rows = docs.select(F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
-    counts = rows.groupBy("term").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
-    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    docs = with_ngram_terms(_usable(spark, data_dir, ["out"]), "text").select("terms")
+    local = docs.mapInPandas(lambda batches: _local_heavy_terms(batches, candidate_share),
+                             "term string, n long, total long")
+    local = local.checkpoint()
+    total = local.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0
+    candidates = local.where(F.col("term").isNotNull()).select("term").distinct()
+    rows = (with_ngram_terms(_usable(spark, data_dir, ["out"]), "text")
+            .select(F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull()))
+    counts = (rows.join(candidates, "term", "left_semi")
+                  .groupBy("term").agg(F.count(F.lit(1)).alias("est_count")))
     return counts.where(F.col("est_count") >= F.lit(total * min_share)).select("term", "est_count")
 
 
+def _local_heavy_terms(batches, share: float):
+    """Terms holding at least ``share`` of one task's term occurrences, and
+    (as a row with a null term) the task's total occurrence count."""
+    import pandas as pd
+
+    per_batch = []
+    total = 0
+    for batch in batches:
+        terms = batch["terms"].explode().dropna()
+        total += len(terms)
+        per_batch.append(terms.value_counts())
+    counts = (pd.concat(per_batch).groupby(level=0).sum() if per_batch
+              else pd.Series(dtype="int64"))
+    heavy = counts[counts >= share * total]
+    out = pd.DataFrame({"term": heavy.index.astype(object), "n": heavy.values.astype("int64"),
+                        "total": total})
+    marker = pd.DataFrame({"term": [None], "n": [0], "total": [total]})
+    yield pd.concat([out, marker], ignore_index=True)
+
+
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Lines per file and estimated 50th, 90th and 99th percentiles of their
     term counts (rank error about 1/accuracy)."""

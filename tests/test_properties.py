@@ -54,3 +54,21 @@ def test_top_k_is_best_three(spark, scores):
     cands = df.select(ranking.top_k_candidates("scores", "shares").alias("c")).first()["c"]
     expected = sorted(range(len(scores)), key=lambda i: (-scores[i], i))[:3]
     assert [c["idx"] for c in cands] == expected
+
+
+def test_heavy_terms_meet_error_bounds(spark, sf001):
+    got = {r["term"]: r["est_count"] for r in line_reports.approx_top_terms(spark, sf001).collect()}
+    docs = line_reports.analyze_ngrams(spark, sf001)
+    usable = spark.read.parquet(f"{sf001}/labeled_lines.parquet")
+    from lexiclass.operators.lines import parse_labeled_lines
+    out_ids = parse_labeled_lines(usable.where(F.col("file") == "out")).select("doc_id")
+    exact = (docs.join(out_ids, "doc_id").select(F.explode("terms").alias("term"))
+                 .groupBy("term").count().collect())
+    total = sum(r["count"] for r in exact)
+    for r in exact:
+        if r["count"] >= 0.002 * total:
+            assert got.get(r["term"]) == r["count"]
+        if r["count"] < 0.0005 * total:
+            assert r["term"] not in got
+    assert all(abs(got[t] - c) <= 0.0005 * total for t, c in
+               ((r["term"], r["count"]) for r in exact) if t in got)
