@@ -24,10 +24,12 @@ def with_terms(df: DataFrame, text_col: str = "text", out: str = "terms") -> Dat
 
 
 def with_parts(df: DataFrame, text_col: str = "text", out: str = "parts") -> DataFrame:
+    """Add the lowercased word and number parts of the text."""
     return df.withColumn(out, word_parts(text_col))
 
 
 def with_words(df: DataFrame, text_col: str = "text", out: str = "words") -> DataFrame:
+    """Add the lowercased whitespace words of the text."""
     return df.withColumn(out, whitespace_words(text_col))
 
 

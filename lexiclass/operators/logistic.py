@@ -49,6 +49,7 @@ def tokenizer_stage(text_col: str = "text", words_col: str = "words") -> SQLTran
 
 def regression(label_col: str, num_features: int, reg: float, max_iter: int,
                family: str = "auto") -> tuple[HashingTF, LogisticRegression]:
+    """The hashing and logistic regression stages (no intercept, L2 penalty)."""
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, fitIntercept=False,
                             regParam=reg, elasticNetParam=0.0, maxIter=max_iter, family=family)
@@ -80,6 +81,7 @@ class ClassMapping:
 
 
 def class_mapping(df: DataFrame, label_col: str = "label") -> ClassMapping:
+    """The distinct labels in ascending order (K values, read to the driver)."""
     labels = [float(r[0]) for r in df.select(label_col).distinct().orderBy(label_col).collect()]
     if not labels:
         raise ValueError("logistic regression needs at least one labeled row")

@@ -25,6 +25,7 @@ ENCODING = corpus.DEFAULT_ENCODING
 
 
 def listing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus listing log: one row per file per crawl."""
     return tables.read_table(spark, data_dir, tables.CORPUS_FILES)
 
 
@@ -74,15 +75,18 @@ def encode_labels(kept: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def build_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes with a kept file, numbered 1..K by name."""
     return label_index(read_corpus_dir(spark, data_dir))
 
 
 def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept file with its class number."""
     kept = read_corpus_dir(spark, data_dir)
     return encode_labels(kept, label_index(kept))
 
 
 def strip_line_breaks(spark: SparkSession, data_dir: str, replacement: str = " ") -> DataFrame:
+    """Kept files with each run of CR and LF replaced, one line per document."""
     kept = read_corpus_dir(spark, data_dir)
     return kept.select("path", strip_breaks("text", replacement).alias("text"))
 

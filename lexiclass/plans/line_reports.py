@@ -50,18 +50,22 @@ def parse_labeled_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def parse_unlabeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line as text to score; the label field is ignored."""
     return line_ops.parse_unlabeled_lines(_lines(spark, data_dir))
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercased words of every line, cut at white space."""
     return _texts(spark, data_dir).select("doc_id", whitespace_words("text").alias("words"))
 
 
 def split_word_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercased word and number parts of every line."""
     return _texts(spark, data_dir).select("doc_id", word_parts("text").alias("parts"))
 
 
 def analyze_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered unigram and bigram terms of every line (the Naive Bayes features)."""
     return with_ngram_terms(_texts(spark, data_dir), "text").select("doc_id", "terms")
 
 
@@ -82,6 +86,7 @@ def _positional_terms(df: DataFrame, parts_col: str = "parts") -> DataFrame:
 
 
 def shingles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and bigram terms of every line with their positions."""
     docs = _positional_terms(_texts(spark, data_dir).select("doc_id", word_parts("text").alias("parts")))
     return (docs.select("doc_id", F.explode_outer("_terms").alias("t"))
                 .where(F.col("t").isNotNull())
@@ -104,11 +109,13 @@ def dedup_positional_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, num_features: int = NB_BUCKETS) -> DataFrame:
+    """Term counts per line and Java-hash bucket (counted inside each line)."""
     docs = with_ngram_buckets(_texts(spark, data_dir), "text", num_features)
     return features.explode_bucket_counts(docs, "buckets", ("doc_id",))
 
 
 def hashing_tf_lr(spark: SparkSession, data_dir: str, num_features: int = LR_BUCKETS) -> DataFrame:
+    """Word counts per line and MurmurHash3 bucket, as the regression features."""
     docs = _texts(spark, data_dir).select("doc_id", whitespace_words("text").alias("words"))
     return features.murmur_bucket_counts(docs, "words", num_features, ("doc_id",))
 
@@ -127,16 +134,19 @@ def bucket_collisions(spark: SparkSession, data_dir: str, num_features: int = NB
 
 
 def binarize_label(spark: SparkSession, data_dir: str, positive: float = 1.0) -> DataFrame:
+    """One-vs-rest target of the usable ``out`` lines."""
     usable = line_ops.parse_labeled_lines(_lines(spark, data_dir, ["out"]))
     return line_ops.binarize_label(usable, positive).select("doc_id", "label", "target")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash split of every line into train (70%) and test."""
     rows = _lines(spark, data_dir).select(F.col("line_id").alias("doc_id"), "file")
     return line_ops.train_test_split(rows)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hash folds of the usable ``out`` training lines."""
     usable = line_ops.parse_labeled_lines(_lines(spark, data_dir, ["out"]))
     train = line_ops.train_test_split(usable).where(F.col("split") == "train")
     return line_ops.assign_folds(train).select("doc_id", "fold")

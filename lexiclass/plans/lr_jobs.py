@@ -35,6 +35,7 @@ def train_model(spark: SparkSession, lines: DataFrame, model_dir: str,
 
 
 def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, logistic.ClassMapping]:
+    """A saved pipeline and its class labels."""
     model = PipelineModel.load(f"{model_dir}/pipeline")
     labels = [r[0] for r in spark.read.parquet(f"{model_dir}/classes").orderBy("label").collect()]
     return model, logistic.ClassMapping(labels)
@@ -91,6 +92,7 @@ def tune_and_predict(spark: SparkSession, data_dir: str, out_dir: str, seed: int
 
 
 def lr_tune_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune on 70% of the ``out`` lines and score the other 30% as text."""
     return tune_and_predict(spark, data_dir, out_dir or scratch_path(spark, "lr_tune_and_predict"))
 
 

@@ -122,6 +122,7 @@ def outcome_rows(docs: DataFrame, with_misses: bool = False) -> DataFrame:
 
 def evaluation_histogram(spark: SparkSession, data_dir: str, compat: bool = False,
                          num_features: int = NB_FEATURES) -> DataFrame:
+    """The hit-and-miss histogram of the evaluation, without writing it."""
     sd = evaluation_documents(spark, data_dir, leak_label=compat, num_features=num_features)
     docs = candidate_outcomes(sd, compat=compat)
     return outcome_histogram(outcome_rows(docs)).select("dataset", "outcome", "confidence", "n")
@@ -188,6 +189,7 @@ def predictions(sd: ScoredDocuments) -> DataFrame:
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best class and its share for every held-out and validation document."""
     return predictions(evaluation_documents(spark, data_dir))
 
 
@@ -215,6 +217,7 @@ def nb_predict_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class score as a percentage of the document total."""
     sd = evaluation_documents(spark, data_dir)
     rows = (sd.docs.select("doc_id", F.posexplode_outer("shares").alias("i", "share"))
                   .where(F.col("i").isNotNull()))
@@ -230,6 +233,7 @@ def _candidate_rows(sd: ScoredDocuments, cands: str, docs: DataFrame,
 
 
 def top_k_classes(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
+    """The k best classes of every scored document."""
     sd = evaluation_documents(spark, data_dir)
     docs = sd.docs.withColumn("cands", ranking.top_k_candidates("scores", "shares", k))
     return _candidate_rows(sd, "cands", docs, ["idx", "score", "share"]).select(
@@ -237,6 +241,7 @@ def top_k_classes(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K
 
 
 def top_k_classes_compat(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
+    """Candidates of the bounded set that evicts before comparing."""
     sd = evaluation_documents(spark, data_dir)
     docs = sd.docs.withColumn("cands", ranking.bounded_set_candidates("scores", "shares", k))
     return _candidate_rows(sd, "cands", docs, ["idx", "score", "share"]).select(
@@ -245,6 +250,7 @@ def top_k_classes_compat(spark: SparkSession, data_dir: str, k: int = ranking.DE
 
 def filter_by_confidence(spark: SparkSession, data_dir: str,
                          threshold: float | None = ranking.DEFAULT_THRESHOLD) -> DataFrame:
+    """Top-k candidates with a share above the threshold, ranked again."""
     sd = evaluation_documents(spark, data_dir)
     docs = candidate_outcomes(sd, threshold=threshold)
     return _candidate_rows(sd, "kept", docs, ["idx", "confidence"]).select(
@@ -252,16 +258,19 @@ def filter_by_confidence(spark: SparkSession, data_dir: str,
 
 
 def ranked_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FP and TP rows of every document, walking its candidates best first."""
     docs = candidate_outcomes(evaluation_documents(spark, data_dir))
     return outcome_rows(docs)
 
 
 def ranked_outcomes_with_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rows plus an FN row for documents without candidates."""
     docs = candidate_outcomes(evaluation_documents(spark, data_dir))
     return outcome_rows(docs, with_misses=True)
 
 
 def outcome_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts per dataset and rounded share."""
     return evaluation_histogram(spark, data_dir)
 
 
@@ -277,11 +286,13 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per dataset, true label and predicted class."""
     return confusion_counts(nb_predict(spark, data_dir)).select(
         "dataset", "label", "prediction", "n")
 
 
 def nb_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per dataset and class."""
     return class_metrics(nb_predict(spark, data_dir))
 
 

@@ -3,10 +3,10 @@ the whole post table (a stream read to its end gives the same rows)."""
 
 MERGE_POST_LABELS = r"""
 SELECT post_id, category, labeled_at, labeler FROM (
-  SELECT post_id, lower(trim(category)) AS category, labeled_at, labeler,
+  SELECT post_id, lower(trim(category, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS category, labeled_at, labeler,
          row_number() OVER (PARTITION BY post_id
                             ORDER BY labeled_at DESC, (category IS NULL),
-                                     lower(trim(category)) COLLATE "C", labeler COLLATE "C") AS r
+                                     lower(trim(category, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) COLLATE "C", labeler COLLATE "C") AS r
   FROM post_labels)
 WHERE r = 1 AND category IS NOT NULL"""
 
@@ -59,10 +59,10 @@ FROM classified GROUP BY ALL"""
 
 STREAM_ACCURACY = _POSTS + r""",
 current_labels AS (""" + MERGE_POST_LABELS + r"""),
-index_names AS (SELECT DISTINCT lower(trim(category)) AS category FROM label_index)
+index_names AS (SELECT DISTINCT lower(trim(category, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS category FROM label_index)
 SELECT l.category, count(*)::BIGINT AS n_labeled,
-       count(*) FILTER (WHERE lower(trim(c.category)) = l.category)::BIGINT AS n_correct,
-       count(*) FILTER (WHERE lower(trim(c.category)) = l.category) / count(*) AS accuracy
+       count(*) FILTER (WHERE lower(trim(c.category, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) = l.category)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE lower(trim(c.category, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) = l.category) / count(*) AS accuracy
 FROM current_labels l JOIN index_names USING (category) JOIN classified c USING (post_id)
 GROUP BY l.category"""
 

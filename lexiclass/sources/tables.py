@@ -19,10 +19,12 @@ DOCUMENT_LABELS = "labels"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, read lazily."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 STATE_SCHEMA = "post_id bigint, category string, labeled_at timestamp, labeler string"
 
 
+# White space trimmed from both ends of a category name.
+TRIMMED = " \t\n\r\f\u000b"
+
+
 def normalized_category(category: Column | str) -> Column:
+    """Category trimmed of surrounding white space and lowercased."""
     col = F.col(category) if isinstance(category, str) else category
-    return F.lower(F.trim(col))
+    return F.lower(F.trim(col, F.lit(TRIMMED)))
 
 
 def current_labels(rows: DataFrame) -> DataFrame:
