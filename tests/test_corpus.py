@@ -126,3 +126,11 @@ def test_numbered_lines_do_not_depend_on_splits(spark):
     assert whole == split
     assert sorted(d for d, _ in whole) == list(range(len(values)))
     assert ("cr" in {v for _, v in whole}) and ("cr\r" not in {v for _, v in whole})
+
+
+def test_histogram_text_lines(spark):
+    from decimal import Decimal
+    hist = spark.createDataFrame([("test", "TP", Decimal("4.98"), 12), ("validation", "FP", Decimal("5"), 3)],
+                                 "dataset string, outcome string, confidence decimal(9,2), n long")
+    lines = sorted(tuple(r) for r in sinks.histogram_lines(hist).collect())
+    assert lines == [("test", "(TP 4.98,12)"), ("validation", "(FP 5.00,3)")]

@@ -65,3 +65,18 @@ def test_label_upserts_in_any_order(spark, sf001):
     a, b = forward.current(), backward.current()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("category") != F.lower(F.trim("category"))).count() == 0
+
+
+def test_posts_without_text_get_the_best_prior(spark, sf001):
+    from lexiclass.operators import naive_bayes as nb
+    from lexiclass.plans import nb_reports
+    from lexiclass.sources import tables
+    lines = tables.labeled_lines(spark, sf001, ["out"])
+    classes, _ = nb.fit_tables(nb_reports.usable_documents(lines))
+    priors = sorted((-r["log_prior"], r["class"]) for r in classes.collect())
+    best = priors[0][1]
+    predicted = posts.classify_post_stream(spark, sf001, tempfile.mkdtemp(prefix="empty-"))
+    raw = spark.read.parquet(f"{sf001}/post_stream.parquet")
+    empty = raw.where(F.col("body").isNull() | (F.col("body") == "")).select("post_id").distinct()
+    labels = {r["predicted_label"] for r in predicted.join(empty, "post_id").collect()}
+    assert empty.count() > 0 and labels == {best}
