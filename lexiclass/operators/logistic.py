@@ -110,15 +110,20 @@ def coefficient_rows(spark: SparkSession, model: PipelineModel, mapping: ClassMa
     A binary model stores one vector for the second class; the first class
     then has coefficients 0, which gives the same probabilities.
     """
+    import numpy as np
+    import pandas as pd
+
     lr = model.stages[-1]
     matrix = lr.coefficientMatrix.toArray()
-    k = len(mapping.labels)
-    if matrix.shape[0] == 1 and k == 2:
-        import numpy as np
+    if matrix.shape[0] == 1 and len(mapping.labels) == 2:
         matrix = np.vstack([np.zeros_like(matrix[0]), matrix[0]])
-    rows = [(mapping.labels[c], b, float(matrix[c][b]))
-            for c in range(matrix.shape[0]) for b in range(matrix.shape[1])]
-    return spark.createDataFrame(rows, "label double, bucket int, coefficient double")
+    k, v = matrix.shape
+    table = pd.DataFrame({
+        "label": np.repeat(np.asarray(mapping.labels[:k], dtype="float64"), v),
+        "bucket": np.tile(np.arange(v, dtype="int32"), k),
+        "coefficient": matrix.reshape(-1).astype("float64"),
+    })
+    return spark.createDataFrame(table, "label double, bucket int, coefficient double")
 
 
 def predict_classes(model: PipelineModel, mapping: ClassMapping, df: DataFrame,
