@@ -340,3 +340,36 @@ def reference_split_evaluation(spark: SparkSession, data_dir: str, seed: int = 4
     hist = outcome_histogram(outcome_rows(candidate_outcomes(sd, compat=True)))
     return write_histogram_folders(spark, hist.select("dataset", "outcome", "confidence", "n"),
                                    out_dir)
+
+
+# Share thresholds (percent of the document's total score) tried by the sweep;
+# with K classes shares average 100/K.
+SWEEP_THRESHOLDS = (0.0, 0.32, 1.0, 2.0, 3.0, 4.0, 4.5, 5.0, 5.5, 6.0, 10.0)
+
+
+def nb_threshold_sweep(spark: SparkSession, data_dir: str,
+                       thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:
+    """Hits and misses of the evaluation for several share thresholds.
+
+    Per dataset and threshold: scored documents, TP and FP rows of the walk
+    over the surviving top-3 candidates, and documents left without any
+    candidate. Each document is scored once; the thresholds fan out inside
+    the row, and one small aggregation sums them.
+    """
+    sd = evaluation_documents(spark, data_dir)
+    docs = sd.docs.withColumn("cands", ranking.top_k_candidates("scores", "shares"))
+    levels = F.array(*[F.lit(float(t)) for t in thresholds])
+    per_level = docs.select("dataset", "label_idx", "cands",
+                            F.explode(levels).alias("threshold"))
+    kept = F.transform(
+        F.filter("cands", lambda c: F.coalesce(c["share"] > F.col("threshold"), F.lit(False))),
+        lambda c: c.withField("confidence", c["share"]))
+    walked = per_level.withColumn("kept", kept).withColumn(
+        "outcomes", ranking.walk_outcomes("kept", "label_idx"))
+    tp = F.size(F.filter("outcomes", lambda o: o["outcome"] == "TP"))
+    fp = F.size(F.filter("outcomes", lambda o: o["outcome"] == "FP"))
+    return (walked.groupBy("dataset", "threshold")
+                  .agg(F.count(F.lit(1)).alias("n_docs"),
+                       F.sum(tp).cast("long").alias("n_tp"),
+                       F.sum(fp).cast("long").alias("n_fp"),
+                       F.sum((F.size("kept") == 0).cast("long")).alias("n_without_candidates")))

@@ -93,3 +93,16 @@ def test_histogram_counts_every_outcome(spark, sf0001):
     assert hist.agg(F.sum("n")).first()[0] == rows.count()
     per_doc = rows.groupBy("doc_id").agg(F.sum((F.col("outcome") == "TP").cast("int")).alias("tp"))
     assert per_doc.where(F.col("tp") > 1).count() == 0
+
+
+def test_threshold_sweep_agrees_with_the_report(spark, sf0001):
+    sweep = nb_reports.nb_threshold_sweep(spark, sf0001)
+    at_default = {r["dataset"]: r for r in sweep.where(F.col("threshold") == 0.32).collect()}
+    hist = nb_reports.evaluation_histogram(spark, sf0001).collect()
+    for dataset, row in at_default.items():
+        assert row["n_tp"] == sum(h["n"] for h in hist if h["dataset"] == dataset and h["outcome"] == "TP")
+        assert row["n_fp"] == sum(h["n"] for h in hist if h["dataset"] == dataset and h["outcome"] == "FP")
+    top = {r["dataset"]: r for r in sweep.where(F.col("threshold") == 10.0).collect()}
+    assert all(r["n_tp"] + r["n_fp"] == 0 or r["n_without_candidates"] < r["n_docs"] for r in top.values())
+    lowest = {r["dataset"]: r for r in sweep.where(F.col("threshold") == 0.0).collect()}
+    assert all(r["n_without_candidates"] == 0 for r in lowest.values())
