@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import WORD_PATTERN
+from lexiclass.session import checkpoint_root
 
 DEFAULT_FEATURES = 1000
 DEFAULT_REG = 0.01
@@ -162,6 +163,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, target_col: str = "tar
     the best setting refitted on all rows, as a text-to-prediction pipeline.
     The best setting is the highest mean AUC, the first listed on ties.
     """
+    checkpoint_root(spark)
     tokenizer = tokenizer_stage(text_col)
     words = (tokenizer.transform(train)
              .select("words", with_class_count(F.col(target_col).cast("double"), "target", 2),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexiclass.functions.text import (
     pairs_with_next, whitespace_words, with_ngram_buckets, with_ngram_terms, word_parts)
 from lexiclass.operators import features, lines as line_ops
-from lexiclass.session import scratch_path
+from lexiclass.session import checkpoint_root, scratch_path
 from lexiclass.sources import tables
 
 NB_BUCKETS = features.NB_FEATURES
@@ -254,9 +254,29 @@ def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.00
     sends at most 1 / candidate_share candidates. Pass 2 counts the candidates
     exactly. Reported counts are exact; terms below ``min_share`` are left out.
     """
+    def local_heavy_terms(batches):
+        # Runs in the Python workers; defined here so it ships by value and
+        # needs only pandas there. Yields the task's heavy terms and, as a
+        # row with a null term, the task's total occurrence count.
+        import pandas as pd
+
+        per_batch = []
+        total = 0
+        for batch in batches:
+            terms = batch["terms"].explode().dropna()
+            total += len(terms)
+            per_batch.append(terms.value_counts())
+        counts = (pd.concat(per_batch).groupby(level=0).sum() if per_batch
+                  else pd.Series(dtype="int64"))
+        heavy = counts[counts >= candidate_share * total]
+        out = pd.DataFrame({"term": heavy.index.astype(object),
+                            "n": heavy.values.astype("int64"), "total": total})
+        marker = pd.DataFrame({"term": [None], "n": [0], "total": [total]})
+        yield pd.concat([out, marker], ignore_index=True)
+
     docs = with_ngram_terms(_usable(spark, data_dir, ["out"]), "text").select("terms")
-    local = docs.mapInPandas(lambda batches: _local_heavy_terms(batches, candidate_share),
-                             "term string, n long, total long")
+    local = docs.mapInPandas(local_heavy_terms, "term string, n long, total long")
+    checkpoint_root(spark)
     local = local.checkpoint()
     total = local.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0
     candidates = local.where(F.col("term").isNotNull()).select("term").distinct()
@@ -267,26 +287,6 @@ def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.00
     return counts.where(F.col("est_count") >= F.lit(total * min_share)).select("term", "est_count")
 
 
-def _local_heavy_terms(batches, share: float):
-    """Terms holding at least ``share`` of one task's term occurrences, and
-    (as a row with a null term) the task's total occurrence count."""
-    import pandas as pd
-
-    per_batch = []
-    total = 0
-    for batch in batches:
-        terms = batch["terms"].explode().dropna()
-        total += len(terms)
-        per_batch.append(terms.value_counts())
-    counts = (pd.concat(per_batch).groupby(level=0).sum() if per_batch
-              else pd.Series(dtype="int64"))
-    heavy = counts[counts >= share * total]
-    out = pd.DataFrame({"term": heavy.index.astype(object), "n": heavy.values.astype("int64"),
-                        "total": total})
-    marker = pd.DataFrame({"term": [None], "n": [0], "total": [total]})
-    yield pd.concat([out, marker], ignore_index=True)
-
-
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Lines per file and estimated 50th, 90th and 99th percentiles of their
     term counts (rank error about 1/accuracy)."""

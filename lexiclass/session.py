@@ -43,8 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     which is then registered as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
