@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiclass.llm.storage import row_key, saved
@@ -169,6 +169,25 @@ class SuffixLevels:
         return entries.join(shared, "suffix").select("suffix", "stretch", (F.col("n") > 1).alias("whole"), "edges")
 
 
+def mark_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle within a batch what repeats there, before strings are shuffled.
+
+    Of each string that a batch holds several times, one row still looks for
+    the string elsewhere. The others need no partner any more and get a random
+    value instead, so a very common string doesn't gather in one task.
+    """
+    random = np.random.default_rng()
+    for batch in batches:
+        string = batch.column("string").to_numpy()
+        _, first, inverse, counts = np.unique(string, return_index=True, return_inverse=True, return_counts=True)
+        others = np.ones(len(string), bool)
+        others[first] = False
+        string = np.where(others, random.integers(-2**63, 2**63, len(string)), string)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(string), *batch.columns[1:], pa.array(counts[inverse] > 1)],
+            [*batch.schema.names, "again"])
+
+
 def repeated_windows(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """Window starts among ``edges`` whose string occurs at another start too."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +208,19 @@ def repeated_windows(docs: DataFrame, edges: DataFrame, length: int) -> DataFram
                         [pa.array(found.view(np.int64)), pa.repeat(key_a, len(starts)),
                          pa.array(starts << 32 | key_b.as_py())], ["string", "key_a", "place"])
 
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return mark_repeated(merge_small(windows, 200_000)(batches))
+
     texts = docs.select(*row_key(), "text").join(
         edges.groupBy("key_a", "key_b").agg(F.collect_set("windows").alias("spans")), ["key_a", "key_b"])
-    found = texts.select("key_a", "key_b", "text", "spans").mapInArrow(
-        merge_small(windows), "string long, key_a long, place long")
-    again = found.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    same = Window.partitionBy("string")
     start = F.shiftright("place", 32)
-    return found.join(again, "string").select(
-        "key_a", F.col("place").bitwiseAND(0x7FFFFFFF).cast("int").alias("key_b"),
-        (F.shiftleft(start, 32) + start + 1).alias("windows"))
+    return (texts.select("key_a", "key_b", "text", "spans")
+            .mapInArrow(marked, "string long, key_a long, place long, again boolean")
+            .withColumn("n", F.count("*").over(same)).withColumn("known", F.max("again").over(same))
+            .where("known OR n > 1")
+            .select("key_a", F.col("place").bitwiseAND(0x7FFFFFFF).cast("int").alias("key_b"),
+                    (F.shiftleft(start, 32) + start + 1).alias("windows")))
 
 
 def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -221,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES, batches: int = BA
                 .agg(F.min(F.struct("key_a", "key_b", "windows")).alias("one")).select("one.*"))
     edges = found.where("NOT whole").select("key_a", "key_b", "windows").unionAll(one_each)
     spans = (found.where("whole").select("key_a", "key_b", "windows")
-             .unionAll(repeated_windows(docs, edges, length))
+             .unionAll(saved(repeated_windows(docs, edges, length), "repeated-windows"))
              .groupBy("key_a", "key_b").agg(F.collect_set("windows").alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

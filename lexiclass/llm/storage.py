@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from lexiclass.session import scratch_path
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame below ``spark.checkpoint.dir`` and read it back.
 
     Cuts the lineage: later steps read the files, which outlive any executor,
-    and never repeat the work behind them.
+    and never repeat the work behind them. So the shuffle files of that work
+    are dropped at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key() -> list[Column]:
