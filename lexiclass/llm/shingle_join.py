@@ -29,7 +29,7 @@ SIMILARITY_PERCENT = 90
 COUNT_BUCKETS = 1 << 16
 FREQUENT = 1000
 # Bits of the bitmap in which every token of a set flips one.
-BITMAP_BITS = 1024
+BITMAP_BITS = 4096
 # Sets under one key, and documents of one cluster, compared in one task.
 SETS_PER_CELL = 2000
 DOCUMENTS_PER_CELL = 500
