@@ -24,16 +24,18 @@ from lexiclass.sources.tables import DOCUMENTS, read_table
 
 WORDS_PER_SHINGLE = 3
 SIMILARITY_PERCENT = 90
-# Tokens are counted in this many hash buckets. One is frequent when its bucket
-# holds this many more tokens than twice the average bucket.
-COUNT_BUCKETS = 1 << 16
+# Tokens are counted in this many hash buckets and ordered by the size of their
+# bucket, in steps of a tenth. One is frequent when its bucket holds this many
+# more tokens than twice the average bucket.
+COUNT_BUCKETS = 1 << 20
 FREQUENT = 1000
+TOKENS_AT_ONCE = 1_000_000
 # Bits of the bitmap in which every token of a set flips one.
 BITMAP_BITS = 4096
 # Sets under one key, and documents of one cluster, compared in one task.
 SETS_PER_CELL = 2000
 DOCUMENTS_PER_CELL = 500
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 20_000
 WORDS_KEPT = 500_000
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -76,15 +78,34 @@ def shingler(n_words: int) -> Callable[[str | None], np.ndarray]:
     return shingles
 
 
-def frequent_buckets(docs: DataFrame, n_words: int) -> np.ndarray:
-    """Which count buckets hold frequent tokens; counts every text."""
+def size_rank(counts: np.ndarray) -> np.ndarray:
+    """The logarithm of a count in steps of about a tenth, fit for one byte."""
+    return np.minimum(255, 7 * np.log2(1 + counts)).astype(np.uint8)
+
+
+def count_tokens(docs: DataFrame, n_words: int) -> tuple[np.ndarray, int]:
+    """Rank of every count bucket, and the rank from which tokens are frequent.
+
+    All tokens of all texts are counted; only the buckets reach the driver.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(n_words)
         counts = np.zeros(COUNT_BUCKETS, np.int64)
+
+        def add(held: list[np.ndarray]) -> None:
+            if held:
+                tokens = (np.concatenate(held) % COUNT_BUCKETS).astype(np.int64)
+                np.add(counts, np.bincount(tokens, minlength=COUNT_BUCKETS), out=counts)
+
+        held, n = [], 0
         for batch in batches:
             for text in batch.column(0):
-                np.add(counts, np.bincount((shingles(text.as_py()) % COUNT_BUCKETS).astype(np.int64),
-                                           minlength=COUNT_BUCKETS), out=counts)
+                held.append(shingles(text.as_py()))
+                n += len(held[-1])
+                if n > TOKENS_AT_ONCE:
+                    add(held)
+                    held, n = [], 0
+        add(held)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["bucket", "n"])
 
@@ -92,31 +113,30 @@ def frequent_buckets(docs: DataFrame, n_words: int) -> np.ndarray:
     table = (docs.select("text").mapInArrow(count, "bucket int, n long")
              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     totals[table["bucket"].to_numpy()] = table["n"].to_numpy()
-    return totals > 2 * totals.mean() + FREQUENT
+    return size_rank(totals), int(size_rank(2 * totals.mean() + FREQUENT))
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def index_keys(tokens: np.ndarray, ranks: np.ndarray, frequent: int, percent: int) -> np.ndarray:
     """Keys under which a set meets every set that is similar enough.
 
     Sets with the required overlap share the first token of it within the
     prefix and the second within the extended prefix. If the first is rare,
     they meet under it; if not, both are frequent, and they meet under the pair.
     """
-    common = frequent[tokens % COUNT_BUCKETS]
-    ordered = tokens[np.lexsort((tokens, common))]
+    rank = ranks[tokens % COUNT_BUCKETS]
+    ordered = tokens[np.lexsort((tokens, rank))]
     prefix = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    n_rare = len(tokens) - np.count_nonzero(common)
+    n_rare = np.count_nonzero(rank < frequent)
     rare, often = ordered[:min(prefix, n_rare)], ordered[n_rare:max(prefix + 1, n_rare)]
     if len(tokens) < 2:
-        often = ordered[n_rare:]
-        return np.concatenate([rare, often])
+        return tokens
     first, second = np.triu_indices(len(often), 1)
     return np.concatenate([rare, mixed(often[first], often[second])])
 
 
 def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Size, fingerprint, bitmap and index keys of every document's set."""
-    frequent = frequent_buckets(docs, n_words)
+    ranks, frequent = count_tokens(docs, n_words)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(n_words)
@@ -127,7 +147,7 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 bits = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS) % 2
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None,
                              np.packbits(bits.astype(bool)).tobytes(),
-                             index_keys(tokens, frequent, percent).view(np.int64)))
+                             index_keys(tokens, ranks, frequent, percent).view(np.int64)))
             sizes, sets, bitmaps, keys = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
