@@ -8,8 +8,6 @@ by stochastic gradient descent.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,17 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
 DIMENSIONS = 8
-NGRAM_LENGTHS = (3, 4)
 EPOCHS = 5
 LEARNING_RATE = 20.0
 # A model is fitted on about this many labelled documents, chosen by hash.
 TRAINING_DOCUMENTS = 3000
-# Words whose summed weights a task remembers at a time.
-WORDS_KEPT = 400_000
-# Stands for a word that repeats the one before it.
-AGAIN = "\0again"
+# The bucket of a word that repeats the one before it.
+AGAIN = 0
+# Bytes of a long text handled at a time, which bounds a task's memory.
+BLOCK = 1 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -45,18 +43,29 @@ class TextClassifier:
     bias: np.ndarray
 
 
-def word_counts(text: str | None) -> Counter[str]:
-    """How often each word occurs; immediate repeats count as one special word."""
-    words = (text or "").split()
-    return Counter([AGAIN if word == before else word
-                    for word, before in zip(words, [None, *words])])
+def text_buckets(text: str | None) -> Iterator[np.ndarray]:
+    """Buckets of all features of a text: its words and their n-grams of four bytes.
 
-
-def word_buckets(word: str) -> list[int]:
-    """Buckets of a word and of its character n-grams."""
-    marked = f"<{word}>"
-    grams = [marked[at:at + n] for n in NGRAM_LENGTHS for at in range(len(marked) - n + 1)]
-    return [zlib.crc32(part.encode("utf-8", "replace")) % BUCKETS for part in (f"\0{word}", *grams)]
+    An n-gram may begin or end with the white space around its word. A word's
+    hash is the sum of the hashes of the n-grams that start in it. A word that
+    repeats the one before it is only that: one special feature.
+    """
+    data = np.frombuffer(f" {text or ''}   ".encode("utf-8", "replace"), np.uint8)
+    for at in range(0, len(data) - 3, BLOCK):
+        part = np.maximum(data[at:at + BLOCK + 3], 32).astype(np.uint32)
+        grams = part[:-3] | part[1:-2] << 8 | part[2:-1] << 16 | part[3:] << 24
+        space = part == 32
+        hashes = grams.astype(np.uint64) * MIX
+        starts = np.flatnonzero(space[:-4] & ~space[1:-3]) + 1
+        words = np.add.reduceat(hashes ^ (hashes >> np.uint64(29)), starts) if len(starts) else hashes[:0]
+        again = np.append(False, words[1:] == words[:-1])[:len(words)]
+        buckets = (words * MIX >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        buckets[again] = AGAIN
+        yield buckets
+        within = ~(space[1:-2] | space[2:-1])
+        if again.any():
+            within[starts[0]:] &= np.repeat(~again, np.diff(starts, append=len(hashes)))
+        yield (hashes[within] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id",
@@ -74,14 +83,11 @@ def training_features(labelled: DataFrame) -> pa.Table:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label")):
-                found: Counter[int] = Counter()
-                for word, n in word_counts(text.as_py()).items():
-                    for bucket in word_buckets(word):
-                        found[bucket] += n
-                shares = np.array(list(found.values()), np.float32)
+                found, counts = np.unique(np.concatenate(
+                    [np.array([], np.int64), *text_buckets(text.as_py())]), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([list(found)], pa.list_(pa.int32())),
-                     pa.array([shares / max(shares.sum(), 1)], pa.list_(pa.float32())),
+                    [pa.array([found.astype(np.int32)], pa.list_(pa.int32())),
+                     pa.array([(counts / max(counts.sum(), 1)).astype(np.float32)], pa.list_(pa.float32())),
                      pa.array([label.as_py()], batch.schema.field("label").type)],
                     ["buckets", "shares", "label"])
 
@@ -105,7 +111,7 @@ def fit_classifier(labelled: DataFrame, seed: int = 7) -> TextClassifier:
         classes.index(labels[d]), np.sort(ids[offsets[d]:offsets[d + 1]]).tobytes()))
 
     random = np.random.default_rng(seed)
-    embeddings = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
+    embeddings = random.uniform(-1, 1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     output = np.zeros((DIMENSIONS, len(classes)), np.float32)
     bias = np.zeros(len(classes), np.float32)
     for epoch in range(EPOCHS):
@@ -126,27 +132,12 @@ def fit_classifier(labelled: DataFrame, seed: int = 7) -> TextClassifier:
 
 def text_scorer(model: TextClassifier):
     """A function from texts to their class probabilities, one row per text."""
-    known: dict[str, int] = {}
-    sums = np.zeros((WORDS_KEPT + 1, len(model.classes) + 1), np.float32)
-
-    def row_of(word: str) -> int:
-        buckets = word_buckets(word)
-        row = known[word] = len(known)
-        sums[row, :-1] = model.weights[buckets].sum(axis=0)
-        sums[row, -1] = len(buckets)
-        return row
-
     def logits(text: str | None) -> np.ndarray:
-        counts = word_counts(text)
-        total = np.zeros(len(model.classes) + 1)
-        words = list(counts)
-        for start in range(0, len(words), WORDS_KEPT // 4):
-            part = words[start:start + WORDS_KEPT // 4]
-            if len(known) + len(part) > WORDS_KEPT:
-                known.clear()
-            rows = [known[w] if w in known else row_of(w) for w in part]
-            total += np.array([counts[w] for w in part], float) @ sums[rows]
-        return model.bias + total[:-1] / max(total[-1], 1)
+        total, features = 0.0, 0
+        for buckets in text_buckets(text):
+            total = total + model.weights[buckets].sum(axis=0, dtype=float)
+            features += len(buckets)
+        return model.bias + total / max(features, 1)
 
     def score(texts: list[str | None]) -> np.ndarray:
         rows = np.array([logits(text) for text in texts]).reshape(len(texts), len(model.classes))
