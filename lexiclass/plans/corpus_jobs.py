@@ -107,12 +107,15 @@ def prepare_corpus_to(spark: SparkSession, log: DataFrame, out_dir: str, root: s
 
     ``documents`` (typed rows), ``lines`` (text, one ``label|||text`` line per
     kept file), ``label_index`` (``label,category`` without header) and
-    ``skipped`` (path and reason). ``mode='append'`` adds to earlier output.
+    ``skipped`` (path and reason). ``mode='append'`` adds to earlier output;
+    the returned rows are those of this call.
     """
     kept = corpus.kept_documents(log, root, encoding)
     docs, _ = labeled_corpus(kept)
-    docs.write.mode(mode).parquet(f"{out_dir}/documents")
-    written = spark.read.parquet(f"{out_dir}/documents")
+    fresh = scratch_path(spark, "prepared_documents")
+    docs.write.parquet(fresh)
+    written = spark.read.parquet(fresh)
+    written.write.mode(mode).parquet(f"{out_dir}/documents")
     sinks.write_text_lines(written, f"{out_dir}/lines", "line", mode)
     index = written.select("label", "category").distinct()
     sinks.write_label_index(index, f"{out_dir}/label_index", mode)

@@ -113,14 +113,15 @@ def lr_holdout_auc(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read_table(spark, data_dir, tables.DOCUMENTS).select("doc_id", "text")
     labels = (tables.read_table(spark, data_dir, tables.DOCUMENT_LABELS)
-              .select("doc_id", "quality").where(F.col("quality").isNotNull()))
+              .select("doc_id", "quality"))
     return docs.join(labels, "doc_id")
 
 
 def quality_lr(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Quality flag of held-out documents from tokenize -> hash -> LR."""
     rows = _quality_documents(spark, data_dir).withColumn("split", split_name("doc_id", seed))
-    train = tables.spread(rows.where(F.col("split") == "train").select(
+    known = F.col("quality").isNotNull()
+    train = tables.spread(rows.where((F.col("split") == "train") & known).select(
         "text", logistic.with_class_count(F.col("quality").cast("double"), "target", 2)))
     hashing, lr = logistic.regression("target", logistic.DEFAULT_FEATURES, logistic.DEFAULT_REG,
                                       logistic.DEFAULT_MAX_ITER, "binomial")
@@ -133,7 +134,7 @@ def quality_lr(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 def quality_tuning(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The 9-setting grid for the quality flag on the training documents."""
     rows = _quality_documents(spark, data_dir)
-    train = (rows.where(split_name("doc_id", seed) == "train")
+    train = (rows.where((split_name("doc_id", seed) == "train") & F.col("quality").isNotNull())
                  .select("text", F.col("quality").cast("double").alias("target"),
                          fold_number("doc_id", seed).alias("fold")))
     return logistic.cross_validate(spark, tables.spread(train)).metrics

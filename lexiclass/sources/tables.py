@@ -7,6 +7,7 @@ Scans are lazy: Catalyst prunes columns and pushes filters (such as the
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LABELED_LINES = "labeled_lines"
@@ -28,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet.
+
+    Any other failure is raised: taking it for an empty table would let the
+    next merge replace everything that is stored.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def labeled_lines(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     """Rows (line_id, file, value), optionally only some files."""
     df = read_table(spark, data_dir, LABELED_LINES)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lexiclass.functions.text import strip_line_breaks
 from lexiclass.sources import corpus
+from lexiclass.sources.tables import read_if_written
 
 STATE_SCHEMA = ("path string, category string, status string, listed_at timestamp, "
                 "modified timestamp, text string")
@@ -43,10 +44,7 @@ class CorpusTable:
         return f"{self.root_dir}/commits"
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
-        except Exception:  # no crawl applied yet
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return read_if_written(self.spark, self._commits_path, COMMIT_SCHEMA)
 
     def _last_commit(self):
         return (self.commits().orderBy(F.desc("committed_at"), F.desc("listed_at"))

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiclass.sources.tables import read_if_written
+
 STATE_SCHEMA = "post_id bigint, category string, labeled_at timestamp, labeler string"
 
 
@@ -50,10 +52,8 @@ class LabelTable:
         self.root_dir = root_dir.rstrip("/")
 
     def _versions(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root_dir}/commits")
-        except Exception:  # nothing merged yet
-            return self.spark.createDataFrame([], "version string, committed_at timestamp")
+        return read_if_written(self.spark, f"{self.root_dir}/commits",
+                               "version string, committed_at timestamp")
 
     def state(self) -> DataFrame:
         last = self._versions().orderBy(F.desc("committed_at")).limit(1).collect()
