@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiclass.llm.storage import saved
 from lexiclass.llm.tokens import encoder, rank_table
 from lexiclass.sources.tables import DOCUMENTS, read_table
 
@@ -44,7 +45,7 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     truncated_tokens grows by documents_longer per token. Without documents
     there are no rows.
     """
-    histogram = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    histogram = (saved(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")), "lengths")
                  .withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK)))
     tokens = F.col("n_tokens") * F.col("documents")
     later_blocks = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
