@@ -1,8 +1,9 @@
-"""Text analysis as built-in column expressions.
+"""Text analysis as column expressions.
 
-Every function here returns a ``Column`` built only from Spark SQL
-functions, so tokenizing, n-gram building and hashing run inside the JVM,
-row by row, with no Python in the hot path and no shuffle.
+Tokenizing and n-gram building use only Spark SQL functions and run inside the
+JVM. Only the hash buckets of whole documents come from a function on Arrow
+batches, since folding every character in SQL takes several times as long.
+Nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -112,66 +113,53 @@ def java_hash_bucket(term: Column | str, num_buckets: int) -> Column:
     return F.pmod(java_string_hash(term), F.lit(num_buckets)).cast("int")
 
 
-def part_hash_states(parts: str) -> Column:
-    """Per word part: its Java string hash ``h`` (unsigned, < 2^32) and
-    ``p`` = 31^(UTF-16 length) mod 2^32, as array<struct<h, p>>.
-
-    ``p`` lets the hash of a bigram be derived from the hashes of its two
-    parts, so every character is folded once per document.
-    """
-    def step(acc: Column, u: Column) -> Column:
-        h, p = acc["h"], acc["p"]
-        single = F.struct(F.pmod(h * 31 + u, F.lit(MASK32)).alias("h"),
-                          F.pmod(p * 31, F.lit(MASK32)).alias("p"))
-        high = F.lit(0xD800) + F.shiftright(u - 0x10000, 10)
-        low = F.lit(0xDC00) + (u - 0x10000).bitwiseAND(F.lit(0x3FF))
-        pair = F.struct(
-            F.pmod(F.pmod(h * 31 + high, F.lit(MASK32)) * 31 + low, F.lit(MASK32)).alias("h"),
-            F.pmod(p * 961, F.lit(MASK32)).alias("p"))
-        return F.when(u < 0x10000, single).otherwise(pair)
-
-    start = F.struct(F.lit(0).cast("long").alias("h"), F.lit(1).cast("long").alias("p"))
-    return F.transform(F.col(parts), lambda part: F.aggregate(
-        F.transform(_code_points(part), lambda c: F.ascii(c).cast("long")), start, step))
-
-
-def _mulmod32(a: Column, b: Column) -> Column:
-    """a * b mod 2^32 for a, b in [0, 2^32), in 16-bit halves to stay in a long."""
-    high = F.pmod(F.shiftright(a, 16) * b, F.lit(65536)) * 65536
-    return F.pmod(high + a.bitwiseAND(F.lit(0xFFFF)) * b, F.lit(MASK32))
-
-
-def _signed_bucket(h: Column, num_buckets: int) -> Column:
-    signed = F.when(h >= 2147483648, h - MASK32).otherwise(h)
-    return F.pmod(signed, F.lit(num_buckets)).cast("int")
-
-
-def ngram_buckets(states: Column | str, num_buckets: int) -> Column:
-    """Buckets of the terms p1, 'p1 p2', p2, ..., pn from part hash states.
+def ngram_buckets(parts: Column | str, num_buckets: int) -> Column:
+    """Buckets of the terms p1, 'p1 p2', p2, ..., pn of an array of word parts.
 
+    Works on Arrow batches: each distinct part of a batch is hashed once, and
     hash(a + ' ' + b) = hash(a) * 31^(len b + 1) + 32 * 31^(len b) + hash(b)
-    (mod 2^32), so the result equals hashing each term's string and lines
-    up element by element with :func:`unigrams_and_bigrams`.
+    gives the bigrams without building them. The result lines up element by
+    element with :func:`unigrams_and_bigrams`.
     """
-    def bigram(a: Column, b: Column) -> Column:
-        return F.pmod(_mulmod32(a["h"], F.pmod(b["p"] * 31, F.lit(MASK32))) + b["p"] * 32 + b["h"],
-                      F.lit(MASK32))
-
-    return F.flatten(F.transform(pairs_with_next(_col(states)), lambda z: F.when(
-        z["nxt"].isNull(), F.array(_signed_bucket(z["x"]["h"], num_buckets)))
-        .otherwise(F.array(_signed_bucket(z["x"]["h"], num_buckets),
-                           _signed_bucket(bigram(z["x"], z["nxt"]), num_buckets)))))
+    # The function is defined here so that it reaches the workers by value.
+    def buckets(parts):
+        import numpy as np
+        import pyarrow as pa
+
+        sizes = np.diff(parts.offsets.to_numpy())
+        sizes = np.where(parts.is_null().to_numpy(zero_copy_only=False), 0, sizes)
+        coded = parts.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy()
+        words = [word.encode("utf-16-le") for word in coded.dictionary.to_pylist()]
+        lengths = np.array([len(word) // 2 for word in words], np.int64)
+        powers = np.cumprod(np.r_[1, np.full(lengths.max(initial=0) + 1, 31)].astype(np.uint32), dtype=np.uint32)
+        ends = np.cumsum(lengths)
+        units = np.frombuffer(b"".join(words), np.uint16).astype(np.uint32)
+        units *= powers[np.repeat(ends, lengths) - np.arange(len(units)) - 1]
+        sums = np.r_[0, np.cumsum(units, dtype=np.uint32)].astype(np.uint32)
+        hashes, shift = (sums[ends] - sums[ends - lengths])[codes], powers[lengths][codes]
+
+        terms = np.empty(2 * len(codes), np.uint32)
+        terms[::2] = hashes
+        following = shift[1:] * np.uint32(31) * hashes[:-1] + shift[1:] * np.uint32(32) + hashes[1:]
+        terms[1:-1:2] = following
+        within = np.ones(len(terms), bool)
+        within[2 * np.cumsum(sizes)[sizes > 0] - 1] = False  # no bigram crosses documents
+        values = np.mod(terms[within].view(np.int32), num_buckets).astype(np.int32)
+        offsets = np.r_[0, np.cumsum(np.maximum(2 * sizes - 1, 0))].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=parts.is_null())
+
+    return F.arrow_udf(buckets, "array<int>")(_col(parts))
 
 
 def with_ngram_buckets(df: DataFrame, text: Column | str, num_buckets: int,
                        out: str = "buckets") -> DataFrame:
     """Add the hash buckets of the n-gram terms of ``text`` without building
     the bigram strings."""
-    parts, states = f"_{out}_parts", f"_{out}_states"
+    parts = f"_{out}_parts"
     return (df.withColumn(parts, word_parts(text))
-              .withColumn(states, part_hash_states(parts))
-              .withColumn(out, ngram_buckets(states, num_buckets))
-              .drop(parts, states))
+              .withColumn(out, ngram_buckets(parts, num_buckets))
+              .drop(parts))
 
 
 def term_buckets(terms: Column | str, num_buckets: int) -> Column:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import (
-    java_hash_bucket, ngram_terms, part_hash_states, whitespace_words,
+    java_hash_bucket, ngram_buckets, ngram_terms, whitespace_words,
     with_ngram_buckets, with_ngram_terms, word_parts)
 from lexiclass.operators.features import explode_bucket_counts, murmur_bucket_counts
 
@@ -66,12 +66,13 @@ def test_fast_bucket_path_equals_hashing_each_term(spark):
         assert r["buckets"] == [((java_hash(t) % 10000) + 10000) % 10000 for t in r["terms"]]
 
 
-def test_part_states_match_python(spark):
-    df = spark.createDataFrame([(["ab", "𝐀x", ""],)], "p array<string>")
-    states = df.select(part_hash_states("p").alias("s")).first()["s"]
-    for part, st in zip(["ab", "𝐀x", ""], states):
-        assert st["h"] == java_hash(part) & 0xFFFFFFFF
-        assert st["p"] == pow(31, len(part.encode("utf-16-be")) // 2, 1 << 32)
+def test_buckets_of_odd_part_arrays(spark):
+    rows = [["ab", "𝐀x", ""], [], None, ["x" * 5000], ["ab"]]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, p array<string>").coalesce(1)
+    got = {r["i"]: r["b"] for r in df.select("i", ngram_buckets("p", 10000).alias("b")).collect()}
+    terms = ["ab", "ab 𝐀x", "𝐀x", "𝐀x ", ""]
+    assert got == {0: [java_hash(t) % 10000 for t in terms], 1: [], 2: None,
+                   3: [java_hash("x" * 5000) % 10000], 4: [java_hash("ab") % 10000]}
 
 
 def test_bucket_counts_sum_to_term_count(spark, sf0001):
