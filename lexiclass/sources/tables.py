@@ -18,6 +18,8 @@ POST_LABELS = "post_labels"
 DOCUMENTS = "documents"
 DOCUMENT_LABELS = "labels"
 
+INPUT_PARTITIONS = "spark.lexiclass.inputPartitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a table inside a data folder."""
@@ -52,13 +54,10 @@ def labeled_lines(spark: SparkSession, data_dir: str, files: list[str] | None =
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores over all cores.
+    """Deal an input out to as many partitions as INPUT_PARTITIONS names.
 
-    Tokenizing is CPU-bound per row, and a small table stored as one Parquet
-    row group would otherwise run in one task. Large inputs already have a
-    split per block and are returned unchanged, without a shuffle.
+    Unset, as for large tables with a split per block, nothing is shuffled. Set
+    it where a small table in one Parquet row group feeds CPU-bound work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

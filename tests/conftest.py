@@ -17,6 +17,7 @@ def spark() -> SparkSession:
     checkpoints = tempfile.mkdtemp(prefix="lexiclass-tests-")
     session = build_session("local[8]", "lexiclass-tests", {
         "spark.sql.shuffle.partitions": "8",
+        "spark.lexiclass.inputPartitions": "8",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": checkpoints,
     })
