@@ -5,7 +5,8 @@ partial (map-side) combining: documents and terms per class, and term
 counts per class and bucket. For scoring, the same counts are fitted by
 ``pyspark.ml``'s ``NaiveBayes``; its model is broadcast to the tasks and
 every document gets all of its K class scores in one row, without a
-shuffle. The model has K x V cells; :data:`MAX_MODEL_CELLS` bounds it.
+shuffle. The model has K x V cells; :data:`MAX_MODEL_CELLS` bounds it. With
+more classes, :func:`score_by_join` scores from the model tables instead.
 
 With smoothing lambda, N training documents and K classes::
 
@@ -25,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiclass.operators.features import NB_FEATURES
+from lexiclass.operators.features import NB_FEATURES, explode_bucket_counts
 
 # Upper bound on classes x buckets of a model that is broadcast for scoring.
 MAX_MODEL_CELLS = 10_000_000
@@ -115,7 +116,7 @@ def fit(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.
         raise ValueError("Naive Bayes needs at least one training document")
     if len(classes) * num_features > MAX_MODEL_CELLS:
         raise ValueError(f"{len(classes)} classes x {num_features} buckets exceed "
-                         f"{MAX_MODEL_CELLS} model cells")
+                         f"{MAX_MODEL_CELLS} model cells; score_by_join has no such limit")
     scorer = NaiveBayesScorer([float(c) for c in classes], num_features, None)  # type: ignore[arg-type]
     vectors = with_feature_vector(
         train.select(scorer.class_index(label_col).cast("double").alias("class_index"),
@@ -147,6 +148,29 @@ def score_rows(scored: DataFrame, scorer: NaiveBayesScorer, keep: tuple[str, ...
                   .select(*keep, scorer.class_at(F.col("i")).alias("class"), "score"))
 
 
+def score_by_join(docs: DataFrame, classes: DataFrame, counts: DataFrame,
+                  num_features: int = NB_FEATURES, smoothing: float = 1.0,
+                  keep: tuple[str, ...] = ("doc_id",), buckets_col: str = "buckets") -> DataFrame:
+    """(keep..., class, score) rows from the tables of :func:`fit_tables`.
+
+    Gives the scores of :func:`with_scores` for any number of classes, at the
+    price of a shuffle. Every term first counts as unseen in every class; the
+    join on the bucket adds what the classes that have seen it differ by.
+    ``keep`` must name a document uniquely.
+    """
+    unseen = F.log(smoothing / (F.col("n_terms") + num_features * smoothing))
+    classes = classes.select("class", "log_prior", unseen.alias("unseen"))
+    gains = (counts.join(classes, "class")
+             .select("class", "bucket", (F.col("log_likelihood") - F.col("unseen")).alias("gain")))
+    seen = (explode_bucket_counts(docs, buckets_col, keep).join(gains, "bucket")
+            .groupBy(*keep, "class").agg(F.sum(F.col("tf") * F.col("gain")).alias("seen")))
+    n_terms = F.greatest(F.size(buckets_col), F.lit(0)).alias("n_terms")
+    everything = docs.select(*keep, n_terms).crossJoin(classes)  # the rows asked for
+    score = F.col("log_prior") + F.col("n_terms") * F.col("unseen") + F.coalesce("seen", F.lit(0.0))
+    return (everything.join(seen, [*keep, "class"], "left")
+            .select(*keep, "class", score.alias("score")))
+
+
 def best_class(scores: Column | str) -> Column:
     """0-based index of the highest score; the lowest index wins ties."""
     s = F.col(scores) if isinstance(scores, str) else scores
