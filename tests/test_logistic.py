@@ -59,3 +59,8 @@ def test_auc_matches_pair_counting(spark):
 def test_tuning_runs_when_folds_lack_a_class(spark, sf0001):
     rows = lr_jobs.cross_validate(spark, sf0001, tempfile.mkdtemp(prefix="cv-")).collect()
     assert len(rows) == 9 and sum(r["best"] for r in rows) == 1
+
+
+def test_auc_of_no_rows_is_one_row(spark):
+    df = spark.createDataFrame([], "score double, y int")
+    assert [tuple(r) for r in auc_by_group(df, [], "score", F.col("y") == 1).collect()] == [(0, 0, None)]
