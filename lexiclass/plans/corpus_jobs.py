@@ -43,7 +43,7 @@ def corpus_inventory(spark: SparkSession, data_dir: str, root: str = ROOT) -> Da
     from those, so no group collects its paths.
     """
     log = listing_log(spark, data_dir)
-    paths = corpus.classify_paths(corpus.latest_listings(log, with_crawls=True), root)
+    paths = corpus.classify_paths(corpus.latest_listings(log, with_crawls=True, with_content=False), root)
     per_group = (paths.groupBy("category", "status")
                       .agg(F.count(F.lit(1)).alias("n_paths"),
                            F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("n_bytes")))
@@ -76,12 +76,12 @@ def encode_labels(kept: DataFrame, index: DataFrame) -> DataFrame:
 
 def build_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes with a kept file, numbered 1..K by name."""
-    return label_index(read_corpus_dir(spark, data_dir))
+    return label_index(corpus.kept_paths(listing_log(spark, data_dir)))
 
 
 def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept file with its class number."""
-    kept = read_corpus_dir(spark, data_dir)
+    kept = corpus.kept_paths(listing_log(spark, data_dir))
     return encode_labels(kept, label_index(kept))
 
 
@@ -119,7 +119,7 @@ def prepare_corpus_to(spark: SparkSession, log: DataFrame, out_dir: str, root: s
     sinks.write_text_lines(written, f"{out_dir}/lines", "line", mode)
     index = written.select("label", "category").distinct()
     sinks.write_label_index(index, f"{out_dir}/label_index", mode)
-    skipped = (corpus.classify_paths(corpus.latest_listings(log), root)
+    skipped = (corpus.classify_paths(corpus.latest_listings(log, with_content=False), root)
                .where(F.col("status") != corpus.KEPT)
                .select("path", F.col("status").alias("reason")))
     skipped.write.mode(mode).parquet(f"{out_dir}/skipped")

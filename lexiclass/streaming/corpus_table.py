@@ -7,9 +7,9 @@ newest listing per path wins", which is order-independent and idempotent:
 re-applying a crawl, or applying crawls in another order, gives the same
 table.
 
-Each merge writes a new version folder and then records the crawl in a
-commit table; a run that stops before the commit is redone on restart, and
-versions never overwrite each other, so a lost task or executor only
+Each merge writes the rows of its crawl to a new folder and then records the
+crawl in a commit table; reading joins the folders by path. A run that stops before the commit is redone on restart, and
+folders never overwrite each other, so a lost task or executor only
 repeats work.
 """
 
@@ -46,16 +46,15 @@ class CorpusTable:
     def commits(self) -> DataFrame:
         return read_if_written(self.spark, self._commits_path, COMMIT_SCHEMA)
 
-    def _last_commit(self):
-        return (self.commits().orderBy(F.desc("committed_at"), F.desc("listed_at"))
-                    .limit(1).collect())
-
     def state(self) -> DataFrame:
         """All paths with their latest listing, tombstones included."""
-        last = self._last_commit()
-        if not last:
+        versions = [r[0] for r in self.commits().select("version").distinct().collect()]
+        if not versions:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(last[0]["version"])
+        fields = ["category", "status", "listed_at", "modified", "text"]
+        return (self.spark.read.schema(STATE_SCHEMA).parquet(*versions)
+                    .groupBy("path").agg(F.max_by(F.struct(*fields), "listed_at").alias("s"))
+                    .select("path", *[f"s.{field}" for field in fields]))
 
     def current(self) -> DataFrame:
         """The corpus: kept paths only."""
@@ -70,14 +69,9 @@ class CorpusTable:
             F.when(F.col("status") == corpus.KEPT, text).alias("text"))
 
     def merge(self, crawl: DataFrame, crawl_time) -> None:
-        """Merge one crawl's rows: insert, replace or delete by path."""
-        both = self.state().unionByName(self._incoming(crawl))
-        newest = F.max_by(F.struct("category", "status", "listed_at", "modified", "text"),
-                          "listed_at")
-        merged = (both.groupBy("path").agg(newest.alias("s"))
-                      .select("path", "s.category", "s.status", "s.listed_at", "s.modified", "s.text"))
+        """Add one crawl's rows; reading takes the newest row of every path."""
         version = f"{self.root_dir}/versions/{uuid.uuid4().hex}"
-        merged.write.parquet(version)
+        self._incoming(crawl).write.parquet(version)
         commit = self.spark.createDataFrame(
             [(crawl_time, version)], "listed_at timestamp, version string"
         ).withColumn("committed_at", F.current_timestamp())

@@ -134,3 +134,11 @@ def test_histogram_text_lines(spark):
                                  "dataset string, outcome string, confidence decimal(9,2), n long")
     lines = sorted(tuple(r) for r in sinks.histogram_lines(hist).collect())
     assert lines == [("test", "(TP 4.98,12)"), ("validation", "(FP 5.00,3)")]
+
+
+def test_path_jobs_shuffle_no_file_contents(spark, sf0001):
+    from lexiclass.plans import corpus_jobs
+    for job in (corpus_jobs.corpus_inventory, corpus_jobs.build_label_index):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate [path" in line]
+        assert grouped and not any("content" in line for line in grouped)
