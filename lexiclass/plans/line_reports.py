@@ -8,13 +8,16 @@ share of the lines) is combined map-side before it is shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import (
-    pairs_with_next, whitespace_words, with_ngram_buckets, with_ngram_terms, word_parts)
+    java_hash_bucket, pairs_with_next, whitespace_words, with_ngram_buckets, with_ngram_terms,
+    word_parts)
 from lexiclass.operators import features, lines as line_ops
-from lexiclass.session import checkpoint_root, scratch_path
+from lexiclass.session import scratch_path
 from lexiclass.sources import tables
 
 NB_BUCKETS = features.NB_FEATURES
@@ -122,12 +125,10 @@ def hashing_tf_lr(spark: SparkSession, data_dir: str, num_features: int = LR_BUC
 
 def bucket_collisions(spark: SparkSession, data_dir: str, num_features: int = NB_BUCKETS) -> DataFrame:
     """Buckets holding two or more distinct terms, with their occurrences."""
-    docs = with_ngram_buckets(with_ngram_terms(_texts(spark, data_dir), "text"), "text", num_features)
-    pairs = F.arrays_zip(F.col("terms").alias("term"), F.col("buckets").alias("bucket"))
-    rows = (docs.select(F.explode_outer(pairs).alias("p")).where(F.col("p").isNotNull())
-                .select(F.col("p.term").alias("term"), F.col("p.bucket").alias("bucket")))
-    per_term = rows.groupBy("term").agg(F.first("bucket").alias("bucket"),
-                                        F.count(F.lit(1)).alias("n"))
+    per_term = (with_ngram_terms(_texts(spark, data_dir), "text")
+                .select(F.explode("terms").alias("term"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("bucket", java_hash_bucket("term", num_features)))
     return (per_term.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_terms"),
                                            F.sum("n").cast("long").alias("n_occurrences"))
                     .where(F.col("n_terms") >= 2))
@@ -243,48 +244,22 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.001,
-                     candidate_share: float = 0.0005) -> DataFrame:
-    """Terms of the ``out`` lines with at least ``min_share`` of all term
-    occurrences, with their counts, without shuffling the whole vocabulary.
-
-    Pass 1 counts terms inside each task (pandas over Arrow batches) and keeps
-    a term when it holds at least ``candidate_share`` of that task's
-    occurrences. A term whose global share reaches ``candidate_share`` must
-    reach it in at least one task, so no such term is missed, and each task
-    sends at most 1 / candidate_share candidates. Pass 2 counts the candidates
-    exactly. Reported counts are exact; terms below ``min_share`` are left out.
+                     tracked: int = 100_000) -> DataFrame:
+    """Terms of the ``out`` lines with about ``min_share`` of all term
+    occurrences or more, with estimated counts, in one pass.
+
+    Each task keeps a sketch of ``tracked`` terms, so the vocabulary is never
+    shuffled. Counts are off by at most about 3.5 / ``tracked`` of all
+    occurrences.
     """
-    def local_heavy_terms(batches):
-        # Runs in the Python workers; defined here so it ships by value and
-        # needs only pandas there. Yields the task's heavy terms and, as a
-        # row with a null term, the task's total occurrence count.
-        import pandas as pd
-
-        per_batch = []
-        total = 0
-        for batch in batches:
-            terms = batch["terms"].explode().dropna()
-            total += len(terms)
-            per_batch.append(terms.value_counts())
-        counts = (pd.concat(per_batch).groupby(level=0).sum() if per_batch
-                  else pd.Series(dtype="int64"))
-        heavy = counts[counts >= candidate_share * total]
-        out = pd.DataFrame({"term": heavy.index.astype(object),
-                            "n": heavy.values.astype("int64"), "total": total})
-        marker = pd.DataFrame({"term": [None], "n": [0], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
-
-    docs = with_ngram_terms(_usable(spark, data_dir, ["out"]), "text").select("terms")
-    local = docs.mapInPandas(local_heavy_terms, "term string, n long, total long")
-    checkpoint_root(spark)
-    local = local.checkpoint()
-    total = local.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0
-    candidates = local.where(F.col("term").isNotNull()).select("term").distinct()
-    rows = (with_ngram_terms(_usable(spark, data_dir, ["out"]), "text")
-            .select(F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull()))
-    counts = (rows.join(candidates, "term", "left_semi")
-                  .groupBy("term").agg(F.count(F.lit(1)).alias("est_count")))
-    return counts.where(F.col("est_count") >= F.lit(total * min_share)).select("term", "est_count")
+    terms = (with_ngram_terms(_usable(spark, data_dir, ["out"]), "text")
+             .select(F.explode("terms").alias("term")))
+    most = math.ceil(1 / min_share)
+    sketch = terms.agg(F.count("term").alias("total"),
+                       F.expr(f"approx_top_k(term, {most}, {tracked})").alias("top"))
+    return (sketch.select("total", F.explode("top").alias("t"))
+                  .where(F.col("t.count") >= F.col("total") * min_share)
+                  .select("t.item", "t.count").toDF("term", "est_count"))
 
 
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
