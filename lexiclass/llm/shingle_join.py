@@ -30,7 +30,8 @@ SIMILARITY_PERCENT = 90
 COUNT_BUCKETS = 1 << 20
 FREQUENT = 1000
 TOKENS_AT_ONCE = 1_000_000
-# Bits of the bitmap in which every token of a set flips one.
+# Most bits of the bitmap in which every token of a set flips one. Small sets
+# have fewer bits: a power of two, at least twice the number of tokens.
 BITMAP_BITS = 4096
 # Sets under one key, and documents of one cluster, compared in one task.
 SETS_PER_CELL = 2000
@@ -134,6 +135,32 @@ def index_keys(tokens: np.ndarray, ranks: np.ndarray, frequent: int, percent: in
     return np.concatenate([rare, mixed(often[first], often[second])])
 
 
+def token_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """The bitmap of a set, as wide as its size asks for."""
+    width = min(BITMAP_BITS, max(64, 1 << (2 * len(tokens)).bit_length()))
+    bits = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % width, minlength=width) % 2
+    return np.packbits(bits.astype(bool))
+
+
+def bitmaps_by_width(maps: list[bytes]) -> dict[int, np.ndarray]:
+    """For every width in bytes, a row for each set that has as many or more.
+
+    Both halves of a bitmap laid over each other make the one of half the
+    width, so sets of different sizes compare at the narrower width.
+    """
+    widths = np.array([len(m) for m in maps])
+    width = int(widths.max())
+    rows, found = np.zeros((len(maps), width // 8), np.uint64), {}
+    while True:
+        own = np.flatnonzero(widths == width)
+        rows[own] = np.frombuffer(b"".join(maps[i] for i in own), np.uint64).reshape(len(own), width // 8)
+        found[width] = rows
+        if width == 8:
+            return found
+        width //= 2
+        rows = rows[:, :width // 8] ^ rows[:, width // 8:]
+
+
 def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Size, fingerprint, bitmap and index keys of every document's set."""
     ranks, frequent = count_tokens(docs, n_words)
@@ -144,9 +171,8 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
             rows = []
             for text in batch.column("text"):
                 tokens = np.unique(shingles(text.as_py()))
-                bits = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS) % 2
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None,
-                             np.packbits(bits.astype(bool)).tobytes(),
+                             token_bitmap(tokens).tobytes(),
                              index_keys(tokens, ranks, frequent, percent).view(np.int64)))
             sizes, sets, bitmaps, keys = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -159,14 +185,16 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
 
 
 def may_be_similar(sizes_a, sizes_b, maps_a, maps_b, percent: int) -> np.ndarray:
-    """Whether pairs of sets can reach the similarity, by their bitmaps.
+    """Whether pairs of sets can reach the similarity, by sizes and bitmaps.
 
     Bits that differ come from tokens of only one set, and similar sets have
-    few of those for their size.
+    few of those for their size. The smaller set must also be large enough to
+    hold the overlap, which a full bitmap of a very long text cannot tell.
     """
     both = sizes_a + sizes_b
     overlap = -(-percent * both // (100 + percent))
-    return np.bitwise_count(maps_a ^ maps_b).sum(axis=-1, dtype=np.int64) <= both - 2 * overlap
+    large_enough = 100 * np.minimum(sizes_a, sizes_b) >= percent * np.maximum(sizes_a, sizes_b)
+    return large_enough & (np.bitwise_count(maps_a ^ maps_b).sum(axis=-1, dtype=np.int64) <= both - 2 * overlap)
 
 
 def split_hot(df: DataFrame, key: str, size: str, member: str, most: int) -> DataFrame:
@@ -191,7 +219,17 @@ def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
         ids, keys, sizes = (table[c].to_numpy() for c in ("doc_id", "key", "n_shingles"))
-        maps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        bitmaps = table["bitmap"].to_pylist()
+        maps, widths = bitmaps_by_width(bitmaps), np.array([len(m) for m in bitmaps])
+
+        def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            common, found = np.minimum(widths[a], widths[b]), np.zeros(len(a), bool)
+            for width in np.unique(common):
+                pairs = np.flatnonzero(common == width)
+                c, d = a[pairs], b[pairs]
+                found[pairs] = may_be_similar(sizes[c], sizes[d], maps[width][c], maps[width][d], percent)
+            return found
+
         left, right = [ids[:0]], [ids[:0]]
         at = np.arange(len(ids))
         for step in range(1, len(ids)):
@@ -201,9 +239,9 @@ def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
                 break
             for part in np.array_split(at, len(at) // 100_000 + 1):
                 a, b = part, part + step
-                near = may_be_similar(sizes[a], sizes[b], maps[a], maps[b], percent)
-                left.append(ids[a[near]])
-                right.append(ids[b[near]])
+                similar = near(a, b)
+                left.append(ids[a[similar]])
+                right.append(ids[b[similar]])
             if step % 200 == 0:
                 a, b = local_forest(np.concatenate(left), np.concatenate(right))
                 left, right = [a], [b]
