@@ -38,10 +38,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    linked = link_documents(docs, NEAR_DUPLICATE_WORDS, NEAR_DUPLICATE_PERCENT)
-    first = linked.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document, the first stored, of every group of near duplicates.
+
+    Rows are numbered for this, so rows of equal or no id are told apart.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"),
+                             F.struct(*docs.columns).alias("document")), "numbered")
+    linked = link_documents(rows.select(F.col("row").alias("doc_id"), "document.text"),
+                            NEAR_DUPLICATE_WORDS, NEAR_DUPLICATE_PERCENT)
+    first = linked.where("component_id = doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -158,10 +158,12 @@ def mix_documents(docs: DataFrame, domain: str = "lang", targets: dict | None =
     Returns the columns of ``docs``, every document as often as its rate says.
     """
     model = domain_classifier(docs, domain)
-    measured = saved(measure_documents(docs, model), "mixing")
+    # Own columns step aside, so none is taken for a measure of the same name.
+    own = docs.toDF(*(f"_{name}" for name in docs.columns))
+    measured = saved(measure_documents(own, model, "_text"), "mixing")
     rated = with_rates(measured, fit_mixing(measured, model.classes, targets))
-    return (rated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies())))
-            .select(docs.columns))
+    return (rated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies(doc_id="_doc_id"))))
+            .select(own.columns).toDF(*docs.columns))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

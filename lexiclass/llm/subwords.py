@@ -70,10 +70,14 @@ def text_buckets(text: str | None) -> Iterator[np.ndarray]:
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id",
                     text: str = "text", documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """About ``documents`` labelled texts (text, label), chosen by a hash of the id."""
+    """About ``documents`` labelled texts (text, label), chosen by a hash of the id.
+
+    Of several labels for one id the largest counts.
+    """
     usable = labels.where(F.col(label).isNotNull()).select(doc_id, label)
     share = min(1.0, documents / max(usable.count(), 1))
-    chosen = usable.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = (usable.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < share * 1_000_000)
+              .groupBy(doc_id).agg(F.max(label).alias(label)))
     return (docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
             .select(F.col(text).alias("text"), F.col(label).alias("label")))
 
