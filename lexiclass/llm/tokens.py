@@ -14,6 +14,8 @@ import tiktoken
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# The marker whose id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def rank_table(tokenizer_dir: str | None = None) -> bytes:
@@ -28,10 +30,11 @@ def rank_table(tokenizer_dir: str | None = None) -> bytes:
 def encoder(ranks: bytes) -> Callable[[str | None], np.ndarray]:
     """A function from text to token ids; a null text has none.
 
-    Strings that look like special tokens are encoded as ordinary text.
+    The end-of-text marker is one token wherever it stands in a text, as in the
+    tokenizer's own definition.
     """
     pairs = (line.split() for line in ranks.splitlines())
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, special_tokens={},
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-    return lambda text: np.array(encoding.encode_ordinary(text or ""), dtype="<u4")
+    mergeable = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=mergeable,
+                                 special_tokens={END_OF_TEXT: len(mergeable)})
+    return lambda text: np.array(encoding.encode(text or "", allowed_special="all"), dtype="<u4")
