@@ -23,7 +23,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.classification import NaiveBayesModel as SparkNaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiclass.operators.features import NB_FEATURES, explode_bucket_counts
@@ -128,6 +128,19 @@ def fit(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.
     return scorer
 
 
+def save(spark: SparkSession, scorer: NaiveBayesScorer, path: str) -> None:
+    """Save a fitted model with its class labels in a new folder."""
+    scorer.model.save(f"{path}/model")
+    spark.createDataFrame([(c,) for c in scorer.classes], "class double").write.parquet(f"{path}/labels")
+
+
+def load(spark: SparkSession, path: str) -> NaiveBayesScorer:
+    """A model saved by :func:`save`; it scores as it did before."""
+    model = SparkNaiveBayesModel.load(f"{path}/model")
+    classes = [r[0] for r in spark.read.parquet(f"{path}/labels").orderBy("class").collect()]
+    return NaiveBayesScorer(classes, model.numFeatures, model)
+
+
 def with_scores(df: DataFrame, scorer: NaiveBayesScorer, buckets_col: str = "buckets",
                 out: str = "scores") -> DataFrame:
     """Add ``scores``: array of the K class scores in ascending class order."""

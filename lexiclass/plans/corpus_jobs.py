@@ -134,6 +134,11 @@ def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return prepare_corpus_to(spark, listing_log(spark, data_dir), out_dir, root, mode=mode)
 
 
+def prepare_corpus_folder(spark: SparkSession, root: str, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """The same for a real folder tree, ``<root>/<category>/<file>``."""
+    return prepare_corpus_to(spark, corpus.read_corpus_folder(spark, root), out_dir, root, mode=mode)
+
+
 def write_labeled_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         mode: str = "overwrite") -> DataFrame:
     """Prepared lines written as a text folder and read back."""

@@ -13,6 +13,7 @@ from lexiclass.operators import logistic
 from lexiclass.operators.evaluation import auc_by_group
 from lexiclass.session import scratch_path
 from lexiclass.sources import sinks, tables
+from lexiclass.sources.lines import read_labeled_lines
 
 LR_FILE = "out"
 
@@ -49,6 +50,13 @@ def lr_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -
     return logistic.coefficient_rows(spark, model, mapping)
 
 
+def lr_train_file(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
+    """The same for a text file of labeled lines."""
+    lines = read_labeled_lines(spark, {LR_FILE: path})
+    model, mapping = train_model(spark, lines, model_dir, f"{model_dir}/quarantine")
+    return logistic.coefficient_rows(spark, model, mapping)
+
+
 def lr_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every ``out`` line (label ignored) with the saved model."""
     if model_dir is None:

@@ -23,10 +23,11 @@ from lexiclass.operators import ranking
 from lexiclass.operators.evaluation import (
     auc_by_group, class_metrics, confusion_counts, outcome_histogram)
 from lexiclass.operators.features import NB_FEATURES
-from lexiclass.operators.lines import quarantined_lines
-from lexiclass.functions.lines import split_name
+from lexiclass.operators.lines import parse_labeled_lines, parse_unlabeled_lines, quarantined_lines
+from lexiclass.functions.lines import fold_number, split_name
 from lexiclass.session import scratch_path
 from lexiclass.sources import tables
+from lexiclass.sources.lines import read_labeled_lines
 from lexiclass.sources.sinks import write_histogram_folders
 
 TRAIN_FILE = "input"
@@ -74,7 +75,13 @@ def evaluation_documents(spark: SparkSession, data_dir: str, leak_label: bool =
                          num_features: int = NB_FEATURES, smoothing: float = 1.0,
                          seed: int = 42) -> ScoredDocuments:
     """Fit on the train split of ``input``; score its test split and ``validation``."""
-    lines = tables.labeled_lines(spark, data_dir, [TRAIN_FILE, VALIDATION_FILE])
+    return split_and_score(tables.labeled_lines(spark, data_dir, [TRAIN_FILE, VALIDATION_FILE]),
+                           leak_label, num_features, smoothing, seed)
+
+
+def split_and_score(lines: DataFrame, leak_label: bool = False, num_features: int = NB_FEATURES,
+                    smoothing: float = 1.0, seed: int = 42) -> ScoredDocuments:
+    """The same for any lines whose ``file`` is ``input`` or ``validation``."""
     docs = usable_documents(lines, leak_label, num_features)
     split = split_name("doc_id", seed)
     train = docs.where((F.col("file") == TRAIN_FILE) & (split == "train"))
@@ -135,11 +142,22 @@ def nb_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``(TP 4.98,12)`` text lines) and the quarantined lines, then returns
     the histogram read back from the typed tables.
     """
-    out_dir = out_dir or scratch_path(spark, "nb_evaluate")
     lines = tables.labeled_lines(spark, data_dir, [TRAIN_FILE, VALIDATION_FILE])
+    return evaluate_lines(spark, lines, out_dir or scratch_path(spark, "nb_evaluate"))
+
+
+def nb_evaluate_files(spark: SparkSession, input_path: str, validation_path: str,
+                      out_dir: str) -> DataFrame:
+    """The report of :func:`nb_evaluate` for two text files of labeled lines."""
+    lines = read_labeled_lines(spark, {TRAIN_FILE: input_path, VALIDATION_FILE: validation_path})
+    return evaluate_lines(spark, lines, out_dir)
+
+
+def evaluate_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the quarantined lines and the histograms; return the histograms."""
     quarantined_lines(lines).write.parquet(f"{out_dir}/quarantine")
-    hist = evaluation_histogram(spark, data_dir)
-    return write_histogram_folders(spark, hist, out_dir)
+    hist = outcome_histogram(outcome_rows(candidate_outcomes(split_and_score(lines))))
+    return write_histogram_folders(spark, hist.select("dataset", "outcome", "confidence", "n"), out_dir)
 
 
 def nb_evaluate_compat(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -373,3 +391,51 @@ def nb_threshold_sweep(spark: SparkSession, data_dir: str,
                        F.sum(tp).cast("long").alias("n_tp"),
                        F.sum(fp).cast("long").alias("n_fp"),
                        F.sum((F.size("kept") == 0).cast("long")).alias("n_without_candidates")))
+
+
+def train_on_file(spark: SparkSession, path: str, model_dir: str) -> None:
+    """Fit on every usable line of a text file and save the model.
+
+    Lines without a usable label go to ``quarantine`` in the model's folder.
+    """
+    lines = read_labeled_lines(spark, {TRAIN_FILE: path})
+    quarantined_lines(lines).write.parquet(f"{model_dir}/quarantine")
+    nb.save(spark, nb.fit(usable_documents(lines)), model_dir)
+
+
+def classify_file(spark: SparkSession, model_dir: str, path: str, out_dir: str) -> DataFrame:
+    """Classify every line of a text file with a saved model; labels are ignored.
+
+    Writes and returns doc_id (line number), text, prediction and share.
+    """
+    scorer = nb.load(spark, model_dir)
+    lines = parse_unlabeled_lines(read_labeled_lines(spark, {VALIDATION_FILE: path}))
+    docs = with_ngram_buckets(tables.spread(lines), "text", scorer.num_features)
+    scored = nb.with_scores(docs, scorer).withColumn("shares", ranking.shares("scores"))
+    best = nb.best_class("scores")
+    (scored.select("doc_id", "text", scorer.class_at(best).alias("prediction"),
+                   F.col("shares")[best].alias("share")).write.parquet(out_dir))
+    return spark.read.parquet(out_dir)
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 3) -> DataFrame:
+    """Lines that a model which has not seen their text files under another class.
+
+    Equal texts share a fold, and each fold is scored by a model of the others.
+    ``margin`` is how far the suggested class leads the label, null where the
+    other folds lack the label. Lines without terms are never suspect.
+    """
+    lines = parse_labeled_lines(tables.labeled_lines(spark, data_dir))
+    docs = with_ngram_buckets(tables.spread(lines), "text", NB_FEATURES)
+    path = scratch_path(spark, "folded_lines")
+    docs.select("doc_id", "label", "buckets", fold_number("text", seed, folds).alias("fold")).write.parquet(path)
+    docs = spark.read.parquet(path)
+    best, suspects = nb.best_class("scores"), None
+    for fold in range(folds):
+        own = docs.where((F.col("fold") == fold) & (F.size("buckets") > 0))
+        sd = fit_and_score(docs.where(F.col("fold") != fold), own)
+        rows = sd.docs.select(
+            "doc_id", "label", sd.scorer.class_at(best).alias("suggested"),
+            (F.col("scores")[best] - F.get("scores", F.col("label_idx"))).alias("margin"))
+        suspects = rows if suspects is None else suspects.unionAll(rows)
+    return suspects.where("label != suggested")

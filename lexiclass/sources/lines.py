@@ -8,6 +8,8 @@ of per-split counts (one row per split) gives the offsets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +49,15 @@ def read_numbered_lines(spark: SparkSession, root: str, group_cols: tuple[str, .
                         [*group_cols, "_path", "_start"])
     return numbered.select(*group_cols, (F.col("_offset") + F.col("_mid") - F.col("_first"))
                            .cast("long").alias("doc_id"), "value")
+
+
+def read_labeled_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Text files, or folders of them, as (line_id, file, value) rows.
+
+    ``paths`` maps the name that a job knows a file by to its path. Line ids
+    count from 0 within each file.
+    """
+    files = [read_numbered_lines(spark, path).select(
+        F.col("doc_id").alias("line_id"), F.lit(name).alias("file"), "value")
+        for name, path in paths.items()]
+    return reduce(DataFrame.unionAll, files)
