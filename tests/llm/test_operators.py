@@ -70,6 +70,23 @@ def test_template_lines(spark):
     assert result[200].text is None and result[201].text == ""
 
 
+def cleaned(spark, texts: list) -> list:
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+    return [r.text for r in line_templates.drop_template_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_templates_in_fixed_surroundings(spark):
+    # Made-up pages: a menu of fixed lines, and a footer after a blank line.
+    rng = random.Random(6)
+    menu = "Home page of the site\nAll news of the week\nWrite to the whole team"
+    footer = "\n\nTerms of use and privacy"
+    bodies = [words(rng, 20) for _ in range(12)]
+    copy = "\n".join(words(rng, 20) for _ in range(3))
+    changed = [copy.replace(f" {w} ", f" {words(rng, 1)} ", 1) for w in copy.split()[1:59:2]]
+    bodies += [copy] * 60 + changed
+    assert cleaned(spark, [f"{menu}\n{body}{footer}" for body in bodies]) == [body + "\n" for body in bodies]
+
+
 def test_packing(docs, texts):
     encode, capacity = encoder(rank_table()), 64
     rows = [r.asDict() for r in packing.pack_documents(docs, capacity).collect()]
