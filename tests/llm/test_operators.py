@@ -87,6 +87,12 @@ def test_templates_in_fixed_surroundings(spark):
     assert cleaned(spark, [f"{menu}\n{body}{footer}" for body in bodies]) == [body + "\n" for body in bodies]
 
 
+def test_short_templates(spark):
+    rng = random.Random(7)
+    bodies = [f"{words(rng, 20)}\n{i} {i + 1}\n{i}" for i in range(12)]
+    assert cleaned(spark, [f"Menu\n{body}\nAll rights reserved.\nPage {i}" for i, body in enumerate(bodies)]) == bodies
+
+
 def test_packing(docs, texts):
     encode, capacity = encoder(rank_table()), 64
     rows = [r.asDict() for r in packing.pack_documents(docs, capacity).collect()]
