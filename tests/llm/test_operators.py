@@ -93,6 +93,12 @@ def test_short_templates(spark):
     assert cleaned(spark, [f"Menu\n{body}\nAll rights reserved.\nPage {i}" for i, body in enumerate(bodies)]) == bodies
 
 
+def test_lines_repeated_in_one_document_stay(spark):
+    rng = random.Random(8)
+    exercises = "\n".join(f"Exercise {i} of this chapter\n{words(rng, 12)}" for i in range(30))
+    assert cleaned(spark, [exercises, words(rng, 20), exercises])[::2] == [exercises] * 2
+
+
 def test_packing(docs, texts):
     encode, capacity = encoder(rank_table()), 64
     rows = [r.asDict() for r in packing.pack_documents(docs, capacity).collect()]
