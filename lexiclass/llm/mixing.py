@@ -11,7 +11,7 @@ over all documents, and only one number per domain returns from it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from lexiclass.llm.storage import saved
-from lexiclass.llm.subwords import TextClassifier, fit_classifier, sample_labelled, text_scorer
+from lexiclass.llm.subwords import TRAINING_DOCUMENTS, TextClassifier, fit_classifier, text_scorer
 from lexiclass.llm.tokens import encoder, rank_table
 from lexiclass.sources.tables import DOCUMENTS, read_table
 
+# The classifier learns from about this many documents of a domain at least, or
+# from all that it has.
+LEAST_OF_A_DOMAIN = 100
 # Without given targets, a domain's share is its natural share to this power,
 # scaled to sum to 1: rare domains gain, common ones lose.
 SHARE_POWER = 0.7
@@ -148,8 +151,24 @@ def copies(rate: str = "rate", doc_id: str = "doc_id") -> Column:
 
 
 def domain_classifier(docs: DataFrame, domain: str) -> TextClassifier:
-    """Learn the domains from a bounded sample of the documents that name one."""
-    return fit_classifier(sample_labelled(docs, docs, domain))
+    """Learn every domain that any document names, from a bounded sample of each.
+
+    Rare domains are sampled more densely than common ones, so the constants of
+    the model are set back to the shares that the domains have among all rows.
+    """
+    named = docs.where(F.col(domain).isNotNull())
+    counts = named.groupBy(F.col(domain).alias("label")).count().collect()
+    share = TRAINING_DOCUMENTS / max(sum(row["count"] for row in counts), 1)
+    rates = {row["label"]: min(1.0, max(share, LEAST_OF_A_DOMAIN / row["count"])) for row in counts}
+    label = StructField("label", docs.schema[domain].dataType)
+    chosen = docs.sparkSession.createDataFrame(
+        list(rates.items()), StructType([label, StructField("sampled", DoubleType())]))
+    # The text takes part in the hash, as ids can be null or repeat.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_000)) / 1_000_000_000
+    sample = (named.select("text", F.col(domain).alias("label"), place.alias("place"))
+              .join(F.broadcast(chosen), "label").where("place < sampled").select("text", "label"))
+    model = fit_classifier(sample)
+    return replace(model, bias=model.bias - np.log([rates[c] for c in model.classes]))
 
 
 def mix_documents(docs: DataFrame, domain: str = "lang", targets: dict | None = None) -> DataFrame:

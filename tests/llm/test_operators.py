@@ -214,6 +214,13 @@ def test_mixing_meets_targets(spark, sf001):
     assert np.allclose(tokens / tokens.sum(), 0.25, atol=0.03)
 
 
+def test_rare_domains_are_known(spark):
+    rows = [(i, "plain words of a common page", "common") for i in range(40_000)]
+    rows += [(-i, "seldom seen glyphs", f"rare {i}") for i in range(1, 6)]
+    model = mixing.domain_classifier(spark.createDataFrame(rows, DOCS), "lang")
+    assert model.classes == ["common", *(f"rare {i}" for i in range(1, 6))]
+
+
 def test_empty_tables(no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
     assert line_templates.drop_template_lines(no_docs).count() == 0
