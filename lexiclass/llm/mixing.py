@@ -10,6 +10,7 @@ over all documents, and only one number per domain returns from it.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -30,8 +31,10 @@ LEAST_OF_A_DOMAIN = 100
 # Without given targets, a domain's share is its natural share to this power,
 # scaled to sum to 1: rare domains gain, common ones lose.
 SHARE_POWER = 0.7
-# Steps end when no domain is further from its target than this part of it.
+# Steps end when no domain is further from its target than this part of it, or
+# of the largest target where its own is 0.
 TOLERANCE = 0.002
+OVERLAP_MARGIN = 0.01
 MOST_STEPS = 200
 
 
@@ -101,7 +104,8 @@ def fit_mixing(measured: DataFrame, classes: list, targets: dict | None = None)
 
     ``targets`` maps domains to weights; the corpus keeps its total of tokens.
     Domains without any text keep a total of 0. Documents without tokens, or a
-    corpus without any, keep the rate 1.
+    corpus without any, keep the rate 1. A warning names the domains whose
+    targets are not met when the steps run out.
     """
     n = len(classes)
     sums = domain_sums(measured, n, lambda t, p: np.vstack([t @ p, (p * t[:, None]).T @ p])) if n else []
@@ -111,17 +115,22 @@ def fit_mixing(measured: DataFrame, classes: list, targets: dict | None = None)
     weights = natural ** SHARE_POWER if targets is None else np.array(
         [float(targets.get(c, 0)) for c in classes])
     goal = natural.sum() * weights / weights.sum()
-    size = 1 / np.linalg.eigvalsh(overlap).max()
-    fit = MixingFit(classes, goal, natural)
-    while np.abs(fit.totals - goal).max() > TOLERANCE * goal.max() and len(fit.steps) < MOST_STEPS:
+    # A step undoes how the domains overlap, so rare ones near their targets as
+    # fast as common ones. The part added to the diagonal bounds its length.
+    scale = np.linalg.pinv(overlap + OVERLAP_MARGIN * np.diag(np.diag(overlap)), hermitian=True)
+    allowed = TOLERANCE * np.where(goal > 0, goal, goal.max())
+    fit, ahead = MixingFit(classes, goal, natural), natural
+    while (missed := np.abs(fit.totals - goal) > allowed).any() and len(fit.steps) < MOST_STEPS:
+        fit.steps.append(scale @ (ahead - goal))
         steps = fit.steps
 
         def both(t: np.ndarray, p: np.ndarray) -> np.ndarray:
             return np.vstack([(t * apply_steps(p, steps)) @ p, (t * looked_ahead(p, steps)) @ p])
 
-        now = domain_sums(measured, n, both).reshape(2, n)
-        fit.totals = now[0]
-        fit.steps = [*steps, size * (now[1] - goal)]
+        fit.totals, ahead = domain_sums(measured, n, both).reshape(2, n)
+    if missed.any():
+        warnings.warn(f"After {MOST_STEPS} steps these domains miss their targets (domain, tokens, target): " + ", ".join(
+            f"({classes[d]}, {fit.totals[d]:.0f}, {goal[d]:.0f})" for d in np.flatnonzero(missed)))
     return fit
 
 

@@ -221,6 +221,20 @@ def test_rare_domains_are_known(spark):
     assert model.classes == ["common", *(f"rare {i}" for i in range(1, 6))]
 
 
+def test_rare_domains_meet_their_targets(spark):
+    # Made-up probabilities of three domains, the last with a thousandth of the rows.
+    rng = np.random.default_rng(9)
+    domain = np.where(np.arange(4000) % 1000 == 0, 2, np.arange(4000) % 2)
+    shares = 0.97 * np.eye(3)[domain] + 0.03 * rng.dirichlet([1, 1, 0.01], 4000)
+    measured = spark.createDataFrame([(100, p.tolist()) for p in shares], "n_tokens long, domain_shares array<double>")
+    fit = mixing.fit_mixing(measured, ["a", "b", "c"], {"a": 600, "b": 397, "c": 3})
+    rates = mixing.apply_steps(shares, fit.steps)
+    assert np.allclose(100 * rates @ shares, 400_000 * np.array([0.6, 0.397, 0.003]), rtol=0.002)
+    with pytest.warns(UserWarning, match="miss their targets"), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mixing, "MOST_STEPS", 0)
+        mixing.fit_mixing(measured, ["a", "b", "c"], {"a": 1, "b": 1, "c": 1})
+
+
 def test_empty_tables(no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
     assert line_templates.drop_template_lines(no_docs).count() == 0
