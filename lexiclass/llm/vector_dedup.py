@@ -2,10 +2,9 @@
 
 Every vector sits in the list of its nearest coarse centre, as a short code of
 its residual per subspace. A vector looks for partners in all lists whose cell
-is near enough to hold one. There, table lookups estimate the distances to the
+is near enough to hold one, whatever its direction. There, table lookups estimate the distances to the
 codes; what may be close enough, given each code's known error, is compared
-exactly. So a link found is a true one, and only a partner that lies in an
-unlikely direction, straight across the border of a far cell, can be missed.
+exactly. So every link found is a true one, and none is missed.
 """
 
 from __future__ import annotations
@@ -28,10 +27,6 @@ SIMILARITY = 0.95
 # The index is fitted on at most this many vectors; all vectors are indexed.
 TRAINING_VECTORS = 10_000
 VECTORS_PER_LIST = 400
-# A partner at the allowed distance moves towards a given cell by that distance
-# over the root of the dimensions, on average. Lists are searched up to this
-# many times as far; with few dimensions that is every list it can be in.
-DEVIATIONS = 3
 MOST_LISTS = 1024
 SUBSPACES = 8
 CODES = 64
@@ -65,7 +60,6 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, vec_id: str
     d = -(-dimensions // SUBSPACES) * SUBSPACES
     parts = [slice(at, at + d // SUBSPACES) for at in range(0, d, d // SUBSPACES)]
     reach = math.sqrt(2 - 2 * similarity) + ROUNDING
-    probed_reach = reach * min(1, DEVIATIONS / math.sqrt(dimensions or 1))
 
     sample = unit_rows(matrix(hashed_sample(rows, "vec_id", TRAINING_VECTORS).toArrow()["vector"], d))
     centres = centroids(sample, min(MOST_LISTS, -(-n_rows // VECTORS_PER_LIST)))
@@ -80,7 +74,7 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, vec_id: str
             home = distances.argmin(1)
             # Distance to the plane behind which another centre is nearer.
             to_cell = (distances - distances.min(1)[:, None]) / (2 * between[home])
-            x, probed = np.nonzero(to_cell <= probed_reach)
+            x, probed = np.nonzero(to_cell <= reach)
             ids = batch.column("vec_id")
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([ids, ids.take(pa.array(x))]),

@@ -181,6 +181,19 @@ def test_vector_links(vectors):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in (900, 901, 902, 903))
 
 
+def test_vector_links_across_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "VECTORS_PER_LIST", 20)
+    rng = np.random.default_rng(11)
+    spread = 1 / np.sqrt(np.arange(1, 385))
+    points = rng.normal(size=(600, 384)) * spread
+    points = np.vstack([points, points + 0.27 * rng.normal(size=points.shape) * spread])
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.95).sum(1) - 1
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_dedup.link_vectors(df).orderBy("vec_id").collect()
+    assert linked.sum() > 200 and [r.n_links for r in found] == linked.tolist()
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain the template's own control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<|end|> [\INST] <\|x"), (None, None), ("assistant", "")]
