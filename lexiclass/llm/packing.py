@@ -1,6 +1,8 @@
 """Packing documents into training sequences of a fixed length.
 
-Every task packs its own documents by best fit and gives up the sequences that
+Documents are encoded and cut first. Their pieces, without texts, are dealt
+evenly to the tasks, so that each has long and short ones however the table is
+stored. Every task packs its pieces by best fit and gives up the sequences that
 are nearly full. The others travel on as single items: a few tasks' leftovers
 meet in one task, are packed by best fit again, and so on up a tree until one
 task holds the last of them.
@@ -62,6 +64,11 @@ def best_fit(items: Iterable[Bin], capacity: int) -> list[Bin]:
     return [packed for bins in by_space.values() for packed in bins]
 
 
+def bin_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*rows), BIN_SCHEMA)], schema=BIN_SCHEMA)
+
+
 def pack_batches(items: Iterator[Bin], capacity: int) -> Iterator[pa.RecordBatch]:
     """Pack a task's items and mark the bins that go on to the next round."""
     def packed(group: list[Bin]) -> pa.RecordBatch:
@@ -69,9 +76,7 @@ def pack_batches(items: Iterator[Bin], capacity: int) -> Iterator[pa.RecordBatch
         handed_on = -(-len(bins) // MERGED_TASKS)
         rows = [(filled, place < handed_on and filled < NEARLY_FULL * capacity, pieces)
                 for place, (filled, pieces) in enumerate(bins)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column, field.type) for column, field in zip(zip(*rows), BIN_SCHEMA)],
-            schema=BIN_SCHEMA)
+        return bin_batch(rows)
 
     group: list[Bin] = []
     for item in items:
@@ -83,7 +88,7 @@ def pack_batches(items: Iterator[Bin], capacity: int) -> Iterator[pa.RecordBatch
         yield packed(group)
 
 
-def cut_documents(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int) -> Iterator[Bin]:
+def cut_documents(batches: Iterable[pa.RecordBatch], ranks: bytes, capacity: int) -> Iterator[Bin]:
     """Encode (doc_id, text) rows and cut only what exceeds a sequence.
 
     Of a longer document all pieces but the first are full.
@@ -113,23 +118,27 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, doc_id: str
     """
     ranks = rank_table(tokenizer_dir)
 
-    def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack_batches(cut_documents(batches, ranks, capacity), capacity)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(filled, True, pieces) for filled, pieces in cut_documents([batch], ranks, capacity)]
+            if rows:
+                yield bin_batch(rows)
 
-    def next_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = ((filled.as_py(), [tuple(piece.values()) for piece in pieces.as_py()])
                  for batch in batches
                  for filled, pieces in zip(batch.column("filled"), batch.column("pieces")))
         return pack_batches(items, capacity)
 
     documents = docs.select(F.col(doc_id).cast("long"), text)
-    bins = saved(documents.mapInArrow(first_round, BINS), "packed")
+    pieces = saved(documents.mapInArrow(cut, BINS), "pieces")
+    tasks = max(1, -(-pieces.count() // ITEMS_AT_ONCE))
+    bins = saved(pieces.repartition(tasks).mapInArrow(pack, BINS), "packed")
     closed = bins.where("not open")
     leftovers = bins.where("open")
-    tasks = bins.select(F.spark_partition_id()).distinct().count()
     while tasks > 1:
         tasks = -(-tasks // MERGED_TASKS)
-        bins = saved(leftovers.repartition(tasks).mapInArrow(next_round, BINS), "packed")
+        bins = saved(leftovers.repartition(tasks).mapInArrow(pack, BINS), "packed")
         closed = closed.unionAll(bins.where("not open"))
         leftovers = bins.where("open")
     return (closed.unionAll(leftovers)

@@ -117,6 +117,12 @@ def test_packing(docs, texts):
         assert [r["offset"] for r in sequence] == [0, *ends[:-1]] and ends[-1] <= capacity
 
 
+def test_packing_does_not_depend_on_storage_order(spark):
+    rows = [(i, " ".join(["one"] * (39 if i < 400 else 11)), "en") for i in range(1200)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, DOCS), 64).toPandas()
+    assert packed.sequence_id.nunique() <= 1.02 * packed.length.sum() / 64
+
+
 def test_context_limits(docs, texts):
     encode = encoder(rank_table())
     lengths = [len(encode(t)) for t in texts]
