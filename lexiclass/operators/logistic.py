@@ -91,12 +91,17 @@ def class_mapping(df: DataFrame, label_col: str = "label") -> ClassMapping:
 
 def fit_multiclass(train: DataFrame, num_features: int = DEFAULT_FEATURES,
                    reg: float = DEFAULT_REG, max_iter: int = DEFAULT_MAX_ITER,
-                   label_col: str = "label", text_col: str = "text"
-                   ) -> tuple[PipelineModel, ClassMapping]:
-    """Fit text -> class; multinomial with more than two classes."""
+                   label_col: str = "label", text_col: str = "text",
+                   most_coefficients: int = MAX_COEFFICIENTS) -> tuple[PipelineModel, ClassMapping]:
+    """Fit text -> class; multinomial with more than two classes.
+
+    ``most_coefficients`` bounds classes x buckets, which every task and Spark's
+    driver hold at 8 bytes each. Raise it with their memory, or use fewer buckets.
+    """
     mapping = class_mapping(train, label_col)
-    if len(mapping.labels) * num_features > MAX_COEFFICIENTS:
-        raise ValueError("too many classes x buckets for one model")
+    if len(mapping.labels) * num_features > most_coefficients:
+        raise ValueError(f"{len(mapping.labels)} classes x {num_features} buckets exceed "
+                         f"most_coefficients = {most_coefficients}")
     family = "multinomial" if len(mapping.labels) > 2 else "binomial"
     hashing, lr = regression("class_index", num_features, reg, max_iter, family)
     data = train.select(text_col, with_class_count(mapping.index_of(label_col), "class_index",

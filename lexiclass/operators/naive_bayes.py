@@ -32,27 +32,32 @@ from lexiclass.operators.features import NB_FEATURES, explode_bucket_counts
 MAX_MODEL_CELLS = 10_000_000
 
 
-def fit_tables(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.0,
-               label_col: str = "label", buckets_col: str = "buckets"
-               ) -> tuple[DataFrame, DataFrame]:
-    """Model tables from training rows (label, buckets).
+def count_tables(train: DataFrame, by: tuple[str, ...] = (), label_col: str = "label",
+                 buckets_col: str = "buckets") -> tuple[DataFrame, DataFrame]:
+    """What a model is made of: sums that can be added up or taken back.
 
-    Returns ``classes(class, n_docs, n_terms, log_prior)`` and
-    ``counts(class, bucket, n, log_likelihood)`` with a row only where n > 0.
-    Documents without terms count as documents but add no terms.
+    Returns ``(by..., class, n_docs, n_terms)`` and ``(by..., class, bucket, n)``
+    with a row only where n > 0. Documents without terms count as documents but
+    add no terms.
     """
-    classes = (train.groupBy(F.col(label_col).alias("class"))
+    label = F.col(label_col).alias("class")
+    classes = (train.groupBy(*by, label)
                .agg(F.count(F.lit(1)).alias("n_docs"),
-                    F.sum(F.size(buckets_col)).cast("long").alias("n_terms")))
+                    F.sum(F.greatest(F.size(buckets_col), F.lit(0))).cast("long").alias("n_terms")))
+    counts = (train.select(*by, label, F.explode_outer(buckets_col).alias("bucket"))
+              .where(F.col("bucket").isNotNull())
+              .groupBy(*by, "class", "bucket").agg(F.count(F.lit(1)).alias("n")))
+    return classes, counts
+
+
+def smoothed_tables(classes: DataFrame, counts: DataFrame, num_features: int = NB_FEATURES,
+                    smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Add ``log_prior`` to the classes and ``log_likelihood`` to the counts."""
     everything = Window.partitionBy()  # K rows, one per class
     classes = classes.withColumn(
         "log_prior",
         F.log((F.col("n_docs") + smoothing)
               / (F.sum("n_docs").over(everything) + F.count(F.lit(1)).over(everything) * smoothing)))
-    counts = (train.select(F.col(label_col).alias("class"),
-                           F.explode_outer(buckets_col).alias("bucket"))
-              .where(F.col("bucket").isNotNull())
-              .groupBy("class", "bucket").agg(F.count(F.lit(1)).alias("n")))
     counts = (counts.join(classes.select("class", "n_terms"), "class")
               .select("class", "bucket", "n",
                       F.log((F.col("n") + smoothing)
@@ -60,6 +65,17 @@ def fit_tables(train: DataFrame, num_features: int = NB_FEATURES, smoothing: flo
     return classes, counts
 
 
+def fit_tables(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.0,
+               label_col: str = "label", buckets_col: str = "buckets"
+               ) -> tuple[DataFrame, DataFrame]:
+    """Model tables from training rows (label, buckets).
+
+    Returns ``classes(class, n_docs, n_terms, log_prior)`` and
+    ``counts(class, bucket, n, log_likelihood)`` with a row only where n > 0.
+    """
+    return smoothed_tables(*count_tables(train, (), label_col, buckets_col), num_features, smoothing)
+
+
 @dataclass
 class NaiveBayesScorer:
     """A fitted model: class labels in ascending order and the Spark model."""

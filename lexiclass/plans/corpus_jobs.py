@@ -19,6 +19,7 @@ from lexiclass.operators.evaluation import outcome_histogram
 from lexiclass.plans import nb_reports
 from lexiclass.session import scratch_path
 from lexiclass.sources import corpus, sinks, tables
+from lexiclass.streaming.corpus_table import CorpusTable
 
 ROOT = corpus.DEFAULT_ROOT
 ENCODING = corpus.DEFAULT_ENCODING
@@ -58,14 +59,21 @@ def corpus_inventory(spark: SparkSession, data_dir: str, root: str = ROOT) -> Da
                              F.coalesce("n_versions", F.lit(0)).cast("long").alias("n_versions")))
 
 
-def label_index(kept: DataFrame) -> DataFrame:
+def label_index(kept: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Classes with at least one kept file, numbered 1..K in code-point order.
 
-    The window runs over the K distinct class names only.
+    Classes that ``known`` (label, category) already numbers keep their number,
+    and new ones come after its highest. The window runs over the K distinct
+    class names only.
     """
     names = kept.select("category").distinct()
-    return names.select(F.row_number().over(Window.orderBy("category")).cast("long").alias("label"),
-                        "category")
+    number = F.row_number().over(Window.orderBy("category")).cast("long")
+    if known is None:
+        return names.select(number.alias("label"), "category")
+    last = known.agg(F.coalesce(F.max("label"), F.lit(0)).alias("last"))
+    new = (names.join(known, "category", "left_anti").withColumn("number", number)
+           .join(F.broadcast(last)).select((F.col("number") + F.col("last")).alias("label"), "category"))
+    return known.join(names, "category", "left_semi").select("label", "category").unionAll(new)
 
 
 def encode_labels(kept: DataFrame, index: DataFrame) -> DataFrame:
@@ -91,9 +99,10 @@ def strip_line_breaks(spark: SparkSession, data_dir: str, replacement: str = " "
     return kept.select("path", strip_breaks("text", replacement).alias("text"))
 
 
-def labeled_corpus(kept: DataFrame, replacement: str = " ") -> tuple[DataFrame, DataFrame]:
+def labeled_corpus(kept: DataFrame, replacement: str = " ",
+                   known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(path, category, label, line) rows and the label index."""
-    index = label_index(kept)
+    index = label_index(kept, known)
     docs = (kept.join(index, "category")
                 .withColumn("flat", strip_breaks("text", replacement))
                 .select("path", "category", "label",
@@ -107,18 +116,22 @@ def prepare_corpus_to(spark: SparkSession, log: DataFrame, out_dir: str, root: s
 
     ``documents`` (typed rows), ``lines`` (text, one ``label|||text`` line per
     kept file), ``label_index`` (``label,category`` without header) and
-    ``skipped`` (path and reason). ``mode='append'`` adds to earlier output;
-    the returned rows are those of this call.
+    ``skipped`` (path and reason). ``mode='append'`` adds to earlier output,
+    whose class numbers stay as they are; the returned rows are those of this call.
     """
     kept = corpus.kept_documents(log, root, encoding)
-    docs, _ = labeled_corpus(kept)
+    known = (tables.read_if_written(spark, f"{out_dir}/documents", "label long, category string").distinct()
+             if mode == "append" else None)
+    docs, _ = labeled_corpus(kept, known=known)
     fresh = scratch_path(spark, "prepared_documents")
     docs.write.parquet(fresh)
     written = spark.read.parquet(fresh)
-    written.write.mode(mode).parquet(f"{out_dir}/documents")
-    sinks.write_text_lines(written, f"{out_dir}/lines", "line", mode)
     index = written.select("label", "category").distinct()
+    if known is not None:
+        index = index.join(known, "category", "left_anti").select("label", "category")
     sinks.write_label_index(index, f"{out_dir}/label_index", mode)
+    written.write.mode(mode).parquet(f"{out_dir}/documents")
+    sinks.write_text_lines(written, f"{out_dir}/lines", "line", mode)
     skipped = (corpus.classify_paths(corpus.latest_listings(log, with_content=False), root)
                .where(F.col("status") != corpus.KEPT)
                .select("path", F.col("status").alias("reason")))
@@ -184,7 +197,29 @@ def corpus_nb_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_corpus(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                    root: str = ROOT, encoding: str = ENCODING) -> DataFrame:
     """Merge every crawl of the listing log into a corpus table keyed by path."""
-    from lexiclass.streaming.corpus_table import CorpusTable
     table = CorpusTable(spark, table_dir or scratch_path(spark, "corpus_table"), root, encoding)
     table.apply_log(listing_log(spark, data_dir))
     return table.current()
+
+
+def recode_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  root: str = ROOT) -> DataFrame:
+    """Bring the kept files to UTF-8; returns path, encoding (found) and text.
+
+    A file that is well-formed UTF-8 throughout is taken as such, any other as
+    ISO-8859-1. The recoded files are stored as a listing log of their own below
+    ``out_dir``, which :func:`read_corpus_dir` reads with ``encoding='UTF-8'``;
+    the original log stays as it is.
+    """
+    out_dir = out_dir or scratch_path(spark, "recoded_corpus")
+    files = (corpus.classify_paths(corpus.latest_listings(listing_log(spark, data_dir)), root)
+             .where(F.col("status") == corpus.KEPT))
+    valid = F.is_valid_utf8(F.col("content").cast("string"))
+    text = (F.when(valid, F.col("content").cast("string"))
+             .otherwise(corpus.decode_text(F.col("content"), "ISO-8859-1")))
+    path = tables.table_path(out_dir, tables.CORPUS_FILES)
+    (files.select("path", "listed_at", "modified", F.octet_length(text).cast("long").alias("length"),
+                  text.cast("binary").alias("content"),
+                  F.when(valid, "UTF-8").otherwise("ISO-8859-1").alias("encoding"))
+          .write.parquet(path))
+    return spark.read.parquet(path).select("path", "encoding", F.col("content").cast("string").alias("text"))

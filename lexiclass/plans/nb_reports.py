@@ -47,18 +47,37 @@ class ScoredDocuments:
 
 
 def usable_documents(lines: DataFrame, leak_label: bool = False,
-                     num_features: int = NB_FEATURES) -> DataFrame:
-    """Usable lines as (doc_id, file, label, buckets).
+                     num_features: int = NB_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable lines as (doc_id, file, label, buckets, keep...).
 
     The features are the n-gram terms of the text, or of the whole line,
-    label included, when ``leak_label`` is set.
+    label included, when ``leak_label`` is set. ``keep`` may name ``source``,
+    which is what the features were made of.
     """
     source = F.col("value") if leak_label else text_field("value")
     docs = (lines.select(F.col("line_id").alias("doc_id"), "file",
                          parsed_label("value").alias("label"), source.alias("source"))
                  .where(F.col("label").isNotNull()))
     docs = with_ngram_buckets(tables.spread(docs), "source", num_features)
-    return docs.select("doc_id", "file", "label", "buckets")
+    return docs.select("doc_id", "file", "label", "buckets", *keep)
+
+
+def fit_and_score_by_join(train: DataFrame, scored: DataFrame, num_features: int = NB_FEATURES,
+                          smoothing: float = 1.0) -> ScoredDocuments:
+    """As :func:`fit_and_score`, for more classes than a broadcast model holds.
+
+    Takes ``scored`` as (doc_id, dataset, label, buckets) and shuffles a row per
+    document and class.
+    """
+    classes, counts = nb.fit_tables(train, num_features, smoothing)
+    rows = nb.score_by_join(scored, classes, counts, num_features, smoothing)
+    by_class = rows.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("class", "score"))).alias("_by_class"))
+    docs = (scored.join(by_class, "doc_id")
+            .withColumn("scores", F.col("_by_class.score"))
+            .withColumn("label_idx", (F.array_position("_by_class.class", F.col("label")) - 1).cast("int"))
+            .withColumn("shares", ranking.shares("scores")).drop("_by_class"))
+    names = [r[0] for r in classes.select("class").orderBy("class").collect()]
+    return ScoredDocuments(nb.NaiveBayesScorer(names, num_features, None), docs)
 
 
 def fit_and_score(train: DataFrame, scored: DataFrame, num_features: int = NB_FEATURES,
@@ -80,16 +99,21 @@ def evaluation_documents(spark: SparkSession, data_dir: str, leak_label: bool =
 
 
 def split_and_score(lines: DataFrame, leak_label: bool = False, num_features: int = NB_FEATURES,
-                    smoothing: float = 1.0, seed: int = 42) -> ScoredDocuments:
-    """The same for any lines whose ``file`` is ``input`` or ``validation``."""
-    docs = usable_documents(lines, leak_label, num_features)
+                    smoothing: float = 1.0, seed: int = 42, many_classes: bool = False,
+                    keep: tuple[str, ...] = ()) -> ScoredDocuments:
+    """The same for any lines whose ``file`` is ``input`` or ``validation``.
+
+    ``many_classes`` scores by a join, which has no limit on the classes.
+    """
+    docs = usable_documents(lines, leak_label, num_features, keep)
     split = split_name("doc_id", seed)
     train = docs.where((F.col("file") == TRAIN_FILE) & (split == "train"))
     dataset = (F.when(F.col("file") == VALIDATION_FILE, F.lit("validation"))
                 .when(split == "test", F.lit("test")))
     scored = (docs.withColumn("dataset", dataset).where(F.col("dataset").isNotNull())
-                  .select("doc_id", "dataset", "label", "buckets"))
-    return fit_and_score(train, scored, num_features, smoothing)
+                  .select("doc_id", "dataset", "label", "buckets", *keep))
+    fit = fit_and_score_by_join if many_classes else fit_and_score
+    return fit(train, scored, num_features, smoothing)
 
 
 def candidate_outcomes(sd: ScoredDocuments, k: int = ranking.DEFAULT_K,
@@ -135,28 +159,33 @@ def evaluation_histogram(spark: SparkSession, data_dir: str, compat: bool = Fals
     return outcome_histogram(outcome_rows(docs)).select("dataset", "outcome", "confidence", "n")
 
 
-def nb_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def nb_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                many_classes: bool = False) -> DataFrame:
     """Hit-and-miss histogram of the held-out and validation documents.
 
+    Set ``many_classes`` where the model is too large to broadcast.
+
     Writes each dataset's histogram to its own folder (typed table and the
     ``(TP 4.98,12)`` text lines) and the quarantined lines, then returns
     the histogram read back from the typed tables.
     """
     lines = tables.labeled_lines(spark, data_dir, [TRAIN_FILE, VALIDATION_FILE])
-    return evaluate_lines(spark, lines, out_dir or scratch_path(spark, "nb_evaluate"))
+    return evaluate_lines(spark, lines, out_dir or scratch_path(spark, "nb_evaluate"), many_classes)
 
 
 def nb_evaluate_files(spark: SparkSession, input_path: str, validation_path: str,
-                      out_dir: str) -> DataFrame:
+                      out_dir: str, many_classes: bool = False) -> DataFrame:
     """The report of :func:`nb_evaluate` for two text files of labeled lines."""
     lines = read_labeled_lines(spark, {TRAIN_FILE: input_path, VALIDATION_FILE: validation_path})
-    return evaluate_lines(spark, lines, out_dir)
+    return evaluate_lines(spark, lines, out_dir, many_classes)
 
 
-def evaluate_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def evaluate_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
+                   many_classes: bool = False) -> DataFrame:
     """Write the quarantined lines and the histograms; return the histograms."""
     quarantined_lines(lines).write.parquet(f"{out_dir}/quarantine")
-    hist = outcome_histogram(outcome_rows(candidate_outcomes(split_and_score(lines))))
+    scored = split_and_score(lines, many_classes=many_classes)
+    hist = outcome_histogram(outcome_rows(candidate_outcomes(scored)))
     return write_histogram_folders(spark, hist.select("dataset", "outcome", "confidence", "n"), out_dir)
 
 

@@ -1,36 +1,28 @@
 """A corpus table kept current by merging crawls of the listing log.
 
-The table holds one row per path: its latest listing, with the path status
-(rows whose latest listing is not kept stay as tombstones, so an older
-listing applied late cannot bring a deleted file back). Merging is "the
-newest listing per path wins", which is order-independent and idempotent:
-re-applying a crawl, or applying crawls in another order, gives the same
-table.
-
-Each merge writes the rows of its crawl to a new folder and then records the
-crawl in a commit table; reading joins the folders by path. A run that stops before the commit is redone on restart, and
-folders never overwrite each other, so a lost task or executor only
-repeats work.
+Every crawl is a partition of plain Parquet with its listings and their path
+status. Reading takes the newest listing of each path and leaves out the paths
+whose newest one is not kept, so an older listing applied late can't bring a
+deleted file back. Crawls may thus be applied in any order and more than once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import strip_line_breaks
 from lexiclass.sources import corpus
-from lexiclass.sources.tables import read_if_written
+from lexiclass.streaming.batches import read_batches, write_partitions
 
-STATE_SCHEMA = ("path string, category string, status string, listed_at timestamp, "
-                "modified timestamp, text string")
-COMMIT_SCHEMA = "listed_at timestamp, version string, committed_at timestamp"
+SCHEMA = ("path string, category string, status string, listed_at timestamp, "
+          "modified timestamp, text string")
+# The partition of a crawl: its time in microseconds.
+CRAWL = "crawl"
 
 
 class CorpusTable:
-    """Versioned Parquet table under ``root_dir`` with a commit log."""
+    """Listings of all applied crawls under ``root_dir``."""
 
     def __init__(self, spark: SparkSession, root_dir: str, corpus_root: str = corpus.DEFAULT_ROOT,
                  encoding: str = corpus.DEFAULT_ENCODING):
@@ -39,21 +31,14 @@ class CorpusTable:
         self.corpus_root = corpus_root
         self.encoding = encoding
 
-    @property
-    def _commits_path(self) -> str:
-        return f"{self.root_dir}/commits"
-
-    def commits(self) -> DataFrame:
-        return read_if_written(self.spark, self._commits_path, COMMIT_SCHEMA)
+    def listings(self) -> DataFrame:
+        """The listings of every crawl; rows that the log repeats are repeated here."""
+        return read_batches(self.spark, self.root_dir, SCHEMA, f"{CRAWL} long")
 
     def state(self) -> DataFrame:
-        """All paths with their latest listing, tombstones included."""
-        versions = [r[0] for r in self.commits().select("version").distinct().collect()]
-        if not versions:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
+        """All paths with their latest listing, also those that are not kept."""
         fields = ["category", "status", "listed_at", "modified", "text"]
-        return (self.spark.read.schema(STATE_SCHEMA).parquet(*versions)
-                    .groupBy("path").agg(F.max_by(F.struct(*fields), "listed_at").alias("s"))
+        return (self.listings().groupBy("path").agg(F.max_by(F.struct(*fields), "listed_at").alias("s"))
                     .select("path", *[f"s.{field}" for field in fields]))
 
     def current(self) -> DataFrame:
@@ -61,27 +46,16 @@ class CorpusTable:
         return (self.state().where(F.col("status") == corpus.KEPT)
                     .select("path", "category", "listed_at", "modified", "text"))
 
-    def _incoming(self, crawl: DataFrame) -> DataFrame:
-        listings = corpus.classify_paths(corpus.latest_listings(crawl), self.corpus_root)
+    def merge(self, log: DataFrame) -> None:
+        """Store all crawls of a listing log; crawls stored before are replaced."""
+        listings = corpus.classify_paths(log.withColumn("n_bytes", F.length("content")), self.corpus_root)
         text = strip_line_breaks(corpus.decode_text(F.col("content"), self.encoding), " ")
-        return listings.select(
+        write_partitions(listings.select(
             "path", "category", "status", "listed_at", "modified",
-            F.when(F.col("status") == corpus.KEPT, text).alias("text"))
-
-    def merge(self, crawl: DataFrame, crawl_time) -> None:
-        """Add one crawl's rows; reading takes the newest row of every path."""
-        version = f"{self.root_dir}/versions/{uuid.uuid4().hex}"
-        self._incoming(crawl).write.parquet(version)
-        commit = self.spark.createDataFrame(
-            [(crawl_time, version)], "listed_at timestamp, version string"
-        ).withColumn("committed_at", F.current_timestamp())
-        commit.write.mode("append").parquet(self._commits_path)
+            F.when(F.col("status") == corpus.KEPT, text).alias("text"),
+            F.unix_micros("listed_at").alias(CRAWL)), self.root_dir, CRAWL)
 
     def apply_log(self, log: DataFrame) -> None:
-        """Apply every crawl of the log not yet committed, oldest first."""
-        applied = {r[0] for r in self.commits().select("listed_at").collect()}
-        crawls = [r[0] for r in log.select("listed_at").distinct().orderBy("listed_at").collect()]
-        for crawl_time in crawls:
-            if crawl_time in applied:
-                continue
-            self.merge(log.where(F.col("listed_at") == F.lit(crawl_time)), crawl_time)
+        """Store the crawls of the log that the table doesn't have yet."""
+        stored = self.listings().select(CRAWL).distinct()
+        self.merge(log.join(F.broadcast(stored), F.unix_micros("listed_at") == F.col(CRAWL), "left_anti"))

@@ -4,9 +4,9 @@ A post's current label is its row with the greatest ``labeled_at``; on equal
 times a non-null category beats a withdrawal (null), then the smallest
 normalized name wins. That choice is a minimum over one ordering key, so
 merging is commutative and idempotent: batches may arrive in any order and
-more than once. Withdrawn labels stay in the stored state as tombstones
-(an older label arriving later must not revive the post); the current-label
-view leaves them out.
+more than once. The table therefore only appends label rows, and reading picks
+the current one of every post. Withdrawals are rows like others (an older label
+arriving later must not revive the post); the current-label view leaves them out.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.sources.tables import read_if_written
+from lexiclass.streaming.batches import read_batches, write_batch
 
 STATE_SCHEMA = "post_id bigint, category string, labeled_at timestamp, labeler string"
 
@@ -45,32 +45,28 @@ def current_labels(rows: DataFrame) -> DataFrame:
 
 
 class LabelTable:
-    """Versioned Parquet state of current labels under ``root_dir``."""
+    """Label rows under ``root_dir``, one partition per batch."""
 
     def __init__(self, spark: SparkSession, root_dir: str):
         self.spark = spark
         self.root_dir = root_dir.rstrip("/")
 
-    def _versions(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.root_dir}/commits",
-                               "version string, committed_at timestamp")
+    def rows(self) -> DataFrame:
+        """All label rows received so far, with their batch."""
+        return read_batches(self.spark, self.root_dir, STATE_SCHEMA)
 
     def state(self) -> DataFrame:
-        last = self._versions().orderBy(F.desc("committed_at")).limit(1).collect()
-        if not last:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(last[0]["version"])
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge label rows: insert, replace, or withdraw per post."""
-        merged = current_labels(self.state().unionByName(
-            rows.select("post_id", "category", "labeled_at", "labeler")))
-        version = f"{self.root_dir}/versions/{uuid.uuid4().hex}"
-        merged.write.parquet(version)
-        (self.spark.createDataFrame([(version,)], "version string")
-             .withColumn("committed_at", F.current_timestamp())
-             .write.mode("append").parquet(f"{self.root_dir}/commits"))
-
-    def current(self) -> DataFrame:
-        """Posts whose current label names a category."""
-        return self.state().where(F.col("category").isNotNull())
+        """The current row of every post, withdrawals included."""
+        return current_labels(self.rows())
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add label rows: they insert, replace or withdraw labels.
+
+        Rows under the name of an earlier batch replace that batch. Only what is
+        left to decide within the batch is stored: one row per post.
+        """
+        write_batch(current_labels(rows), self.root_dir, batch or uuid.uuid4().hex)
+
+    def current(self, rows: DataFrame | None = None) -> DataFrame:
+        """Posts whose current label names a category, from all rows or some posts' rows."""
+        return current_labels(self.rows() if rows is None else rows).where(F.col("category").isNotNull())

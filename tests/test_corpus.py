@@ -93,7 +93,7 @@ def test_refresh_is_order_independent_and_idempotent(spark):
     assert result == {"/r/c/a": ("backup line", T3)}
     second = CorpusTable(spark, tempfile.mkdtemp(prefix="corpus-"), "/r")
     for t in (T3, T1, T2, T1):
-        second.merge(rows.where(F.col("listed_at") == t), t)
+        second.merge(rows.where(F.col("listed_at") == t))
     assert {r["path"]: r["text"] for r in second.current().collect()} == {"/r/c/a": "backup line"}
 
 
@@ -142,3 +142,32 @@ def test_path_jobs_shuffle_no_file_contents(spark, sf0001):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         grouped = [line for line in plan.splitlines() if "Aggregate [path" in line]
         assert grouped and not any("content" in line for line in grouped)
+
+
+def test_appended_classes_get_new_numbers(spark, tmp_path):
+    first = log(spark, [("/r/b/1", T1, OLD, b"one"), ("/r/d/1", T1, OLD, b"two")])
+    second = log(spark, [("/r/a/1", T2, OLD, b"new class"), ("/r/d/2", T2, OLD, b"known class")])
+    corpus_jobs.prepare_corpus_to(spark, first, str(tmp_path), "/r")
+    added = corpus_jobs.prepare_corpus_to(spark, second, str(tmp_path), "/r", mode="append")
+    assert {(r["category"], r["label"]) for r in added.collect()} == {("a", 3), ("d", 2)}
+    index = sinks.read_label_index(spark, f"{tmp_path}/label_index").collect()
+    assert sorted(tuple(r) for r in index) == [(1, "b"), (2, "d"), (3, "a")]
+
+
+def test_recoding_takes_only_well_formed_utf8_as_such(spark, tmp_path):
+    contents = {
+        "ascii": b"plain\r\ntext", "utf8": "\ufeffna\u00efve \U0001f642".encode(), "latin": b"caf\xe9",
+        "cut": "caf\u00e9".encode()[:-1], "overlong": b"\xc0\x80", "surrogate": b"\xed\xa0\x80",
+        "beyond": b"\xf4\x90\x80\x80", "nul": b"a\x00b"}
+    rows = [(f"/data/groups/c/{name}", T1, OLD, data) for name, data in contents.items()]
+    log(spark, rows).write.parquet(f"{tmp_path}/in/corpus_files.parquet")
+    found = corpus_jobs.recode_corpus(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    valid = {"ascii", "utf8", "nul"}
+    assert {r["path"].split("/")[-1]: (r["encoding"], r["text"]) for r in found} == {
+        name: ("UTF-8", data.decode()) if name in valid else ("ISO-8859-1", data.decode("latin-1"))
+        for name, data in contents.items()}
+    read = corpus_jobs.read_corpus_dir(spark, f"{tmp_path}/out", encoding="UTF-8").collect()
+    assert {(r["path"], r["text"]) for r in read} == {(r["path"], r["text"]) for r in found}
+    again = corpus_jobs.recode_corpus(spark, f"{tmp_path}/out", f"{tmp_path}/again").collect()
+    assert {(r["path"], r["text"]) for r in again} == {(r["path"], r["text"]) for r in found}
+    assert {r["encoding"] for r in again} == {"UTF-8"}

@@ -64,3 +64,19 @@ def test_tuning_runs_when_folds_lack_a_class(spark, sf0001):
 def test_auc_of_no_rows_is_one_row(spark):
     df = spark.createDataFrame([], "score double, y int")
     assert [tuple(r) for r in auc_by_group(df, [], "score", F.col("y") == 1).collect()] == [(0, 0, None)]
+
+
+def test_saved_predictions_cover_the_held_out_lines(spark, sf0001, tmp_path):
+    from lexiclass.functions.lines import split_name
+    from lexiclass.operators.lines import parse_unlabeled_lines
+    from lexiclass.plans import lr_jobs
+    from lexiclass.sources import sinks, tables
+
+    returned = lr_jobs.lr_tune_and_predict(spark, sf0001, str(tmp_path)).collect()
+    lines = parse_unlabeled_lines(tables.labeled_lines(spark, sf0001, ["out"])).where(split_name("doc_id") == "test")
+    assert sorted((r["doc_id"], r["text"]) for r in returned) == sorted((r["doc_id"], r["text"]) for r in lines.collect())
+    for r in returned:
+        low, high = r["probability"]
+        assert low >= 0 and high >= 0 and abs(low + high - 1) < 1e-9 and r["prediction"] == float(high > 0.5)
+    stored = sinks.read_predictions(spark, f"{tmp_path}/predictions").collect()
+    assert sorted(map(str, stored)) == sorted(map(str, returned))

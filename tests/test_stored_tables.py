@@ -21,19 +21,30 @@ def test_stream_reads_folder_tables_and_later_files(spark, sf0001, tmp_path):
     assert found.count() == rows.select("post_id").distinct().count()
 
 
-def test_failed_read_of_the_commit_log_changes_nothing(spark, sf0001, tmp_path):
+def test_failed_read_changes_nothing(spark, sf0001, tmp_path):
     table = labels.LabelTable(spark, str(tmp_path))
     rows = spark.read.parquet(f"{sf0001}/post_labels.parquet")
-    table.upsert(rows)
+    table.upsert(rows, "first")
     before = table.state().count()
-    damaged = tmp_path / "commits" / "part-damaged.parquet"
+    damaged = tmp_path / "batch=first" / "part-damaged.parquet"
     damaged.write_text("made up for the test: not a Parquet file")
+    table.upsert(rows.limit(3), "second")
     with pytest.raises(Exception):
-        table.upsert(rows.limit(3))
+        table.state().count()
     damaged.unlink()
     assert table.state().count() == before
 
 
+def test_a_repeated_batch_replaces_itself(spark, sf0001, tmp_path):
+    table = labels.LabelTable(spark, str(tmp_path))
+    rows = spark.read.parquet(f"{sf0001}/post_labels.parquet")
+    table.upsert(rows, "1")
+    table.upsert(rows.limit(0), "2")
+    stored = table.rows().count()
+    table.upsert(rows, "1")
+    assert table.rows().count() == stored == rows.select("post_id").distinct().count()
+
+
 def test_append_adds_each_line_once(spark, sf0001, tmp_path):
     first = corpus_jobs.prepare_corpus(spark, sf0001, str(tmp_path)).count()
     again = corpus_jobs.prepare_corpus(spark, sf0001, str(tmp_path), mode="append")
