@@ -1,10 +1,12 @@
 """Near-duplicate vectors, found through a product-quantised index.
 
 Every vector sits in the list of its nearest coarse centre, as a short code of
-its residual per subspace. A vector looks for partners in all lists whose cell
-is near enough to hold one, whatever its direction. There, table lookups estimate the distances to the
-codes; what may be close enough, given each code's known error, is compared
-exactly. So every link found is a true one, and none is missed.
+its residual per subspace. A vector looks for partners in all lists whose cell is
+near enough to hold one. How near that is depends on the direction: vectors of one
+list differ much in some directions and hardly in others, and so will partners.
+In a list, table lookups estimate the distances to the codes; what may be close
+enough, given each code's known error, is compared exactly. So every link found is
+a true one, and only partners at unusual angles are missed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ CODES = 64
 # Members and visitors of a list that one task compares at a time.
 CELL_ROWS = 4000
 ROUNDING = 1e-6
+# A partner is looked for this many standard deviations towards another list.
+DEVIATIONS = 3.0
+# Vectors dealt out to lists at a time, which bounds a task's memory.
+VECTORS_AT_ONCE = 500
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -40,14 +46,32 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def reach_between(centres: np.ndarray, residuals: np.ndarray, reach: float, deviations: float) -> np.ndarray:
+    """How far a partner may lie from a vector on the way from one centre to another.
+
+    Partners are ``reach`` apart. The residuals tell how much of a difference
+    usually falls in that direction.
+    """
+    shares = np.empty((len(centres), len(centres)))
+    for i, centre in enumerate(centres):
+        ways = centres - centre
+        lengths = np.linalg.norm(ways, axis=1)
+        shares[i] = np.einsum("ij,ij->i", ways @ (residuals.T @ residuals), ways) / np.maximum(lengths, ROUNDING) ** 2
+    total = np.einsum("ij,ij->", residuals, residuals)
+    if not total or np.isinf(deviations):
+        return np.full_like(shares, reach)
+    return reach * np.minimum(1, deviations * np.sqrt(shares / total))
+
+
 def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, vec_id: str = "vec_id",
-                 vector: str = "embedding") -> DataFrame:
+                 vector: str = "embedding", deviations: float = DEVIATIONS) -> DataFrame:
     """Count and group the vectors whose cosine is at least ``similarity``.
 
     Returns one row per vector: vec_id, n_links (other vectors linked to it
     directly), component_id (smallest vec_id reachable by links) and kept
     (whether it is that smallest one). Vectors that are null, zero or hold
-    null or non-finite components link with nothing.
+    null or non-finite components link with nothing. With infinite ``deviations``
+    every list that could hold a partner is searched, and no link is missed.
     """
     zero = F.forall(vector, lambda x: x == 0)
     rows = vectors.where(usable(vector) & ~zero).select(
@@ -66,15 +90,17 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, vec_id: str
     residuals = sample - centres[squared_distances(sample, centres).argmin(1)]
     books = [centroids(residuals[:, part], CODES) for part in parts]
     between = np.sqrt(squared_distances(centres, centres)) + np.eye(len(centres))
+    reaches = reach_between(centres, residuals, reach, deviations)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, VECTORS_AT_ONCE) for batch in batches
+                      for at in range(0, batch.num_rows, VECTORS_AT_ONCE)):
             points = unit_rows(matrix(batch.column("vector"), d))
             distances = squared_distances(points, centres)
             home = distances.argmin(1)
             # Distance to the plane behind which another centre is nearer.
             to_cell = (distances - distances.min(1)[:, None]) / (2 * between[home])
-            x, probed = np.nonzero(to_cell <= reach)
+            x, probed = np.nonzero(to_cell <= reaches[home])
             ids = batch.column("vec_id")
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([ids, ids.take(pa.array(x))]),
