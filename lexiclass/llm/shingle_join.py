@@ -5,7 +5,8 @@ first in a common order, rare ones before frequent ones. So each set is
 indexed under the rare tokens of that prefix. Frequent tokens would bring
 together too many sets; of these the prefix is extended by one token, and sets
 are indexed under pairs of them. Sets that meet under a key are compared by
-small bitmaps, and what remains is verified on the whole texts.
+small bitmaps, and what remains is verified on the whole texts. Large sets have
+too many pairs: they are indexed under single frequent tokens instead.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ SIMILARITY_PERCENT = 90
 COUNT_BUCKETS = 1 << 20
 FREQUENT = 1000
 TOKENS_AT_ONCE = 1_000_000
+# Sets with longer prefixes than this use no pairs of frequent tokens.
+LONGEST_PAIRED_PREFIX = 64
+# Index keys that one batch of rows may hold.
+KEYS_AT_ONCE = 500_000
 # Most bits of the bitmap in which every token of a set flips one. Small sets
 # have fewer bits: a power of two, at least twice the number of tokens.
 BITMAP_BITS = 4096
@@ -123,16 +128,23 @@ def index_keys(tokens: np.ndarray, ranks: np.ndarray, frequent: int, percent: in
     Sets with the required overlap share the first token of it within the
     prefix and the second within the extended prefix. If the first is rare,
     they meet under it; if not, both are frequent, and they meet under the pair.
+    Sets above a size have a key for every token of the prefix. Sets that are
+    smaller, but similar to some of that size, have both kinds of keys.
     """
     rank = ranks[tokens % COUNT_BUCKETS]
     ordered = tokens[np.lexsort((tokens, rank))]
     prefix = len(tokens) - -(-percent * len(tokens) // 100) + 1
     n_rare = np.count_nonzero(rank < frequent)
-    rare, often = ordered[:min(prefix, n_rare)], ordered[n_rare:max(prefix + 1, n_rare)]
     if len(tokens) < 2:
         return tokens
-    first, second = np.triu_indices(len(often), 1)
-    return np.concatenate([rare, mixed(often[first], often[second])])
+    largest_paired = LONGEST_PAIRED_PREFIX * 100 // (100 - percent) if percent < 100 else np.inf
+    single = len(tokens) * 100 > percent * largest_paired
+    keys = [ordered[:prefix if single else min(prefix, n_rare)]]
+    if len(tokens) <= largest_paired:
+        often = ordered[n_rare:max(prefix + 1, n_rare)]
+        first, second = np.triu_indices(len(often), 1)
+        keys.append(mixed(often[first], often[second]))
+    return np.concatenate(keys)
 
 
 def token_bitmap(tokens: np.ndarray) -> np.ndarray:
@@ -165,20 +177,25 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Size, fingerprint, bitmap and index keys of every document's set."""
     ranks, frequent = count_tokens(docs, n_words)
 
+    def described_rows(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+        sizes, sets, bitmaps, keys = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bitmaps, pa.binary()),
+             pa.array(list(keys), pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set", "bitmap", "keys"])
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(n_words)
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
+            rows, n_keys, begin = [], 0, 0
+            for at, text in enumerate(batch.column("text")):
                 tokens = np.unique(shingles(text.as_py()))
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None,
                              token_bitmap(tokens).tobytes(),
                              index_keys(tokens, ranks, frequent, percent).view(np.int64)))
-            sizes, sets, bitmaps, keys = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(bitmaps, pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set", "bitmap", "keys"])
+                n_keys += len(rows[-1][-1])
+                if n_keys > KEYS_AT_ONCE or at == batch.num_rows - 1:
+                    yield described_rows(batch.column("doc_id").slice(begin, len(rows)), rows)
+                    rows, n_keys, begin = [], 0, at + 1
 
     return docs.select("doc_id", "text").mapInArrow(
         describe, "doc_id long, n_shingles long, set binary, bitmap binary, keys array<long>")
