@@ -93,6 +93,18 @@ def test_short_templates(spark):
     assert cleaned(spark, [f"Menu\n{body}\nAll rights reserved.\nPage {i}" for i, body in enumerate(bodies)]) == bodies
 
 
+def test_sentences_that_only_begin_alike_stay(spark):
+    rng = random.Random(11)
+    texts = [f"{words(rng, 30)}\nIn this paper we present a new approach {words(rng, 12)}" for _ in range(15)]
+    assert cleaned(spark, texts) == texts
+    # One field varies late in the line, and the rest is the same everywhere.
+    licence = "You may use this work of {} under the terms of the licence that comes with it and nothing else"
+    notice = "This page was made for the members of our club and was last changed by the user {} from the town"
+    texts = [f"{words(rng, 30)}\n{notice.format(words(rng, 1))}" for _ in range(15)]
+    assert cleaned(spark, texts) == [text.split("\n")[0] for text in texts]
+    assert licence.format("x") in cleaned(spark, [licence.format("x")] * 5)
+
+
 def test_lines_repeated_in_one_document_stay(spark):
     rng = random.Random(8)
     exercises = "\n".join(f"Exercise {i} of this chapter\n{words(rng, 12)}" for i in range(30))
@@ -134,6 +146,20 @@ def test_context_limits(docs, texts):
         assert r.quantile == pytest.approx(np.mean([n <= r.n_tokens for n in lengths]))
 
 
+def test_near_copies_of_long_texts_are_linked(spark, monkeypatch):
+    # All shingles are frequent here, as in a large group of copies.
+    ranks = np.zeros(shingle_join.COUNT_BUCKETS, np.uint8)
+    monkeypatch.setattr(shingle_join, "count_tokens", lambda docs, n_words: (ranks, 0))
+    rng = random.Random(12)
+    for size in (300, 330, 640, 10_000):
+        base = words(rng, size).split()
+        texts = [" ".join(w if rng.random() > 0.004 else "changed" for w in base[:round(size * part)])
+                 for part in (1, 1, 0.97)] + [words(rng, size)]
+        rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+        linked = shingle_join.link_documents(rows, 5, 80).orderBy("doc_id").collect()
+        assert [r.component_id for r in linked] == [0, 0, 0, 3]
+
+
 def test_shingle_links(docs, texts):
     def shingles(text):
         found = (text or "").split()
@@ -200,6 +226,26 @@ def test_vector_links_across_lists(spark, monkeypatch):
     assert linked.sum() > 200 and [r.n_links for r in found] == linked.tolist()
 
 
+@pytest.mark.parametrize("decay", [0.0, 0.5])
+def test_most_links_are_found_across_lists(spark, monkeypatch, decay):
+    """Vectors whose variance is even or falls quickly, and partners that differ likewise."""
+    monkeypatch.setattr(vector_dedup, "VECTORS_PER_LIST", 40)
+    monkeypatch.setattr(vector_dedup, "VECTORS_AT_ONCE", 100)
+    rng = np.random.default_rng(9)
+    spread = np.arange(1, 97) ** -decay
+    points = rng.normal(size=(1500, 96)) * spread
+    change = rng.normal(size=(1500, 96)) * spread
+    size = np.linalg.norm(points, axis=1) / np.linalg.norm(change, axis=1) * rng.uniform(0.05, 0.32, 1500)
+    points = np.vstack([points, points + change * size[:, None]])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    df = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = np.array([r.n_links for r in vector_dedup.link_vectors(df).orderBy("vec_id").collect()])
+    assert (found <= expected).all() and found.sum() >= 0.95 * expected.sum() > 1000
+    everything = vector_dedup.link_vectors(df, deviations=float("inf")).orderBy("vec_id").collect()
+    assert [r.n_links for r in everything] == expected.tolist()
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain the template's own control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<|end|> [\INST] <\|x"), (None, None), ("assistant", "")]
