@@ -2,8 +2,10 @@
 
 Queries are grouped around pivots (a Voronoi partition). From each group's
 radius and a summary of the data follows a score that every query of the group
-is sure to reach k times. Data vectors that cannot reach it are not sent to
-the group; the groups then search what they got, and the result is exact.
+is sure to reach k times. Neighbouring groups form a block, which one task
+searches. A data vector is sent to a block, once, if it can reach the score of
+any of its groups; so the result is exact, and a vector is copied at most once
+per block.
 """
 
 from __future__ import annotations
@@ -15,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiclass.llm.vectors import hashed_sample, matrix, packed, squared_distances, unpacked, usable
+from lexiclass.llm.vectors import centroids, hashed_sample, matrix, packed, squared_distances, unpacked, usable
 from lexiclass.sources.tables import read_table
 
 # Scores are inner products of components in whole steps of 1/64.
 STEPS_PER_UNIT = 64
-# Queries per pivot, and the most pivots; larger groups are split into blocks.
-QUERIES_PER_BLOCK = 512
+# Queries per pivot, and the most pivots: more give tighter bounds.
+QUERIES_PER_PIVOT = 64
 MOST_PIVOTS = 1024
+# Queries that one task holds: fewer mean more copies of the data.
+QUERIES_PER_BLOCK = 16_000
 # Data vectors that one task searches at a time.
 VECTORS_PER_SHARD = 20_000
 
@@ -30,7 +34,7 @@ VECTORS_PER_SHARD = 20_000
 def top_scores(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best rows for every query but itself: query ids, ids and scores."""
-    largest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
+    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * rows.shape[1]
     kind = float if largest < 2**53 else np.int64
     scores = (queries.astype(kind) @ rows.astype(kind).T).astype(np.int64)
     own = query_ids[:, None] == ids
@@ -59,8 +63,9 @@ def nearest_by_score(vectors: DataFrame, is_query: Column, k: int, vec_id: str =
     rows = vectors.where(usable(vector)).select(
         F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    n_rows, n_queries, dimensions = rows.agg(
-        F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
+    n_rows, n_queries, dimensions, furthest = rows.agg(
+        F.count("*"), F.count_if("is_query"), F.max(F.size("vector")), F.max(largest)).first()
     d = dimensions or 0
     spark = vectors.sparkSession
     result = "query_id long, vec_id long, score long"
@@ -70,8 +75,12 @@ def nearest_by_score(vectors: DataFrame, is_query: Column, k: int, vec_id: str =
     def steps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return np.floor(STEPS_PER_UNIT * matrix(column, d))
 
-    n_pivots = min(MOST_PIVOTS, -(-n_queries // QUERIES_PER_BLOCK))
+    # Steps travel as short integers where all of them fit.
+    kind = np.int16 if STEPS_PER_UNIT * (furthest or 0) < 2**15 - 1 else np.float64
+    n_pivots = min(MOST_PIVOTS, -(-n_queries // QUERIES_PER_PIVOT))
     pivots = steps(hashed_sample(rows.where("is_query"), "vec_id", n_pivots).toArrow()["vector"])
+    centres = centroids(pivots, -(-n_queries // QUERIES_PER_BLOCK))
+    area_of = squared_distances(pivots, centres).argmin(1)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,18 +88,24 @@ def nearest_by_score(vectors: DataFrame, is_query: Column, k: int, vec_id: str =
             distances = squared_distances(points, pivots)
             group = distances.argmin(1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), packed(points), pa.array(group, pa.int32()),
-                 pa.array(np.sqrt(distances.min(1)))], ["vec_id", "steps", "group", "distance"])
+                [batch.column("vec_id"), packed(points, kind), pa.array(group, pa.int32()),
+                 pa.array(area_of[group], pa.int32()), pa.array(np.sqrt(distances.min(1)))],
+                ["vec_id", "steps", "group", "area", "distance"])
 
     queries = rows.where("is_query").select("vec_id", "vector").mapInArrow(
-        assign, "vec_id long, steps binary, group int, distance double")
-    radius, n_blocks = np.zeros(len(pivots)), np.zeros(len(pivots), int)
+        assign, "vec_id long, steps binary, group int, area int, distance double")
+    radius, n_own = np.zeros(len(pivots)), np.zeros(len(pivots), int)
     for group, far, n in queries.groupBy("group").agg(F.max("distance"), F.count("*")).collect():
-        radius[group], n_blocks[group] = far, -(-n // QUERIES_PER_BLOCK)
+        radius[group], n_own[group] = far, n
+    # An area with more queries than a block holds is split into several.
+    n_blocks = -(-np.bincount(area_of, n_own, len(centres)).astype(int) // QUERIES_PER_BLOCK)
+    # Scores less a query's score with the data's middle rank the same and vary less.
+    centre = pivots.mean(0)
 
     # A query q of a group scores a vector x between p.x - r|x| and p.x + r|x|,
-    # where p is the group's pivot and r its radius.
+    # where p is the group's pivot, r its radius and x is taken from the middle.
     def score_ranges(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = points - centre
         middle = points @ pivots.T
         spread = np.sqrt((points * points).sum(1))[:, None] * radius * (1 + 1e-9) + 1e-6
         return middle - spread, middle + spread
@@ -115,27 +130,28 @@ def nearest_by_score(vectors: DataFrame, is_query: Column, k: int, vec_id: str =
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = steps(batch.column("vector"))
-            x, group = np.nonzero((score_ranges(points)[1] >= reached) & (n_blocks > 0))
-            copies = n_blocks[group]
-            x, group = np.repeat(x, copies), np.repeat(group, copies)
+            wanted = (score_ranges(points)[1] >= reached) & (n_own > 0)
+            x, area = np.nonzero(np.stack([wanted[:, area_of == a].any(1) for a in range(len(centres))], 1))
+            copies = n_blocks[area]
+            x, area = np.repeat(x, copies), np.repeat(area, copies)
             block = np.arange(len(x)) - np.repeat(np.cumsum(copies) - copies, copies)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id").take(pa.array(x)), packed(points[x]),
-                 pa.array(group, pa.int32()), pa.array(block, pa.int32())],
-                ["vec_id", "steps", "group", "block"])
+                [batch.column("vec_id").take(pa.array(x)), packed(points[x], kind),
+                 pa.array(area, pa.int32()), pa.array(block, pa.int32())],
+                ["vec_id", "steps", "area", "block"])
 
     n_shards = -(-n_rows // VECTORS_PER_SHARD)
     data = (rows.select("vec_id", "vector")
-            .mapInArrow(send, "vec_id long, steps binary, group int, block int")
+            .mapInArrow(send, "vec_id long, steps binary, area int, block int")
             .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
             .withColumn("is_query", F.lit(False)))
-    blocks = F.element_at(F.array([F.lit(int(max(n, 1))) for n in n_blocks]), F.col("group") + 1)
+    blocks = F.element_at(F.array([F.lit(int(max(n, 1))) for n in n_blocks]), F.col("area") + 1)
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
              .withColumn("is_query", F.lit(True)).select(data.columns))
 
     def search(table: pa.Table) -> pa.Table:
-        ids, points = table["vec_id"].to_numpy(), unpacked(table["steps"], d)
+        ids, points = table["vec_id"].to_numpy(), unpacked(table["steps"], d, kind)
         query = table["is_query"].to_numpy()
         data_ids, data_points = ids[~query], points[~query]
         found = [top_scores(points[query][at:at + 256], ids[query][at:at + 256], data_points, data_ids, k)
@@ -144,7 +160,7 @@ def nearest_by_score(vectors: DataFrame, is_query: Column, k: int, vec_id: str =
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (data.unionAll(asked).groupBy("group", "block", "shard").applyInArrow(search, result)
+    return (data.unionAll(asked).groupBy("area", "block", "shard").applyInArrow(search, result)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

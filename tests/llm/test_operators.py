@@ -200,6 +200,25 @@ def test_best_matches(vectors):
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("scale", [1, 10**5])  # steps as short integers and as doubles
+def test_best_matches_over_groups_blocks_and_shards(spark, monkeypatch, scale):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_PIVOT", 4)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 30)
+    monkeypatch.setattr(vector_search, "VECTORS_PER_SHARD", 150)
+    rng = np.random.default_rng(7)
+    middles = 3 + 4 * rng.normal(size=(6, 12))
+    points = scale * (middles[rng.integers(0, 6, 500)] + 0.2 * rng.normal(size=(500, 12)))
+    points[400:] = points[:100]  # ties
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    steps = np.floor(64 * points).astype(int)
+    expected = []
+    for q in range(0, 500, 4):
+        scores = steps @ steps[q]
+        best = [i for i in np.lexsort((np.arange(500), -scores)) if i != q][:9]
+        expected += [(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)]
+    assert sorted(map(tuple, vector_search.nearest_by_score(df, df.vec_id % 4 == 0, 9).collect())) == expected
+
+
 def test_vector_links(vectors):
     df, points = vectors
     unit = points / np.linalg.norm(points, axis=1)[:, None]
