@@ -29,10 +29,15 @@ def train_model(spark: SparkSession, lines: DataFrame, model_dir: str,
         line_ops.quarantined_lines(lines).write.parquet(quarantine_dir)
     usable = tables.spread(line_ops.parse_labeled_lines(lines))
     model, mapping = logistic.fit_multiclass(usable)
+    save_model(spark, model, mapping, model_dir)
+    return model, mapping
+
+
+def save_model(spark: SparkSession, model: PipelineModel, mapping: logistic.ClassMapping, model_dir: str) -> None:
+    """Save a fitted pipeline with its class labels in a new folder."""
     model.save(f"{model_dir}/pipeline")
     spark.createDataFrame([(x,) for x in mapping.labels], "label double") \
         .write.parquet(f"{model_dir}/classes")
-    return model, mapping
 
 
 def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, logistic.ClassMapping]:
