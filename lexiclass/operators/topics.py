@@ -20,6 +20,8 @@ TOPICS = 20
 # texts use (or this number, in a small collection).
 VOCABULARY = 20_000
 COMMON_SHARE, COMMON_TEXTS = 0.05, 20
+# Words that fewer texts use say nothing about what texts have in common.
+FEWEST_TEXTS = 5
 # Starts of the clustering, of which the tightest wins, and turns of the model.
 STARTS = 4
 TURNS = 10
@@ -35,23 +37,24 @@ def fit_topics(texts: DataFrame, n_topics: int = TOPICS, vocabulary: int = VOCAB
     common = max(COMMON_TEXTS, COMMON_SHARE * texts.count())
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, maxDF=common).fit(texts)
     counts = counter.transform(texts).select("counts")
-    weighted = IDF(inputCol="counts", outputCol="weighted").fit(counts).transform(counts)
-    points = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted).select("counts", "unit").cache()
+    weighting = IDF(inputCol="counts", outputCol="weighted", minDocFreq=FEWEST_TEXTS).fit(counts)
+    points = (Normalizer(inputCol="weighted", outputCol="unit").transform(weighting.transform(counts))
+              .select("weighted", "unit").cache())
     clusters = min((KMeans(featuresCol="unit", predictionCol="cluster", k=n_topics, seed=seed).fit(points)
                     for seed in range(STARTS)), key=lambda fit: fit.summary.trainingCost)
-    assigned = clusters.transform(points).select("counts", F.col("cluster").cast("double").alias("cluster"))
+    assigned = clusters.transform(points).select("weighted", F.col("cluster").cast("double").alias("cluster"))
     for _ in range(TURNS):
-        model = NaiveBayes(featuresCol="counts", labelCol="cluster", predictionCol="topic", smoothing=0.1).fit(assigned)
-        assigned = model.transform(points).select("counts", F.col("topic").alias("cluster"))
+        model = NaiveBayes(featuresCol="weighted", labelCol="cluster", predictionCol="topic", smoothing=0.1).fit(assigned)
+        assigned = model.transform(points).select("weighted", F.col("topic").alias("cluster"))
     points.unpersist()
     texts.unpersist()
-    return PipelineModel([counter, model])
+    return PipelineModel([counter, weighting, model])
 
 
 def assign_topics(model: PipelineModel, texts: DataFrame) -> DataFrame:
     """Add ``topic``, a number from 0, to texts with a column ``words``."""
     return (model.transform(texts).withColumn("topic", F.col("topic").cast("int"))
-            .drop("counts", "rawPrediction", "probability"))
+            .drop("counts", "weighted", "rawPrediction", "probability"))
 
 
 def typical_words(spark: SparkSession, model: PipelineModel, n: int = TYPICAL_WORDS) -> DataFrame:
@@ -60,7 +63,7 @@ def typical_words(spark: SparkSession, model: PipelineModel, n: int = TYPICAL_WO
     A word's weight is its share of the topic's words times the logarithm of how
     far that exceeds its average share over all topics.
     """
-    words, logs = model.stages[0].vocabulary, model.stages[1].theta.toArray()
+    words, logs = model.stages[0].vocabulary, model.stages[-1].theta.toArray()
     shares = np.exp(logs)
     weights = shares * (logs - logs.mean(0))
     rows = [(topic, rank, words[at]) for topic, own in enumerate(weights)
