@@ -36,6 +36,20 @@ def test_restart_classifies_each_post_once(spark, sf001):
     assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
 
 
+def test_restart_keeps_the_model_it_began_with(spark, sf001):
+    folder, table, half = feed(sf001)
+    out = tempfile.mkdtemp(prefix="classified-")
+    posts.classify_post_stream(spark, folder, out).count()
+    lines = pq.read_table(os.path.join(sf001, "labeled_lines.parquet"), filters=[("file", "=", posts.MODEL_FILE)])
+    pq.write_table(lines.slice(0, lines.num_rows // 2), os.path.join(folder, "labeled_lines.parquet"))
+    pq.write_table(table.slice(half), os.path.join(folder, "post_stream-0002.parquet"))
+    again = posts.classify_post_stream(spark, folder, out)
+    whole = posts.classify_post_stream(spark, sf001, tempfile.mkdtemp(prefix="whole-"))
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
+    retrained = posts.classify_post_stream(spark, folder, tempfile.mkdtemp(prefix="retrained-"))
+    assert retrained.exceptAll(whole).count() > 0
+
+
 def test_dedupe_counts_every_delivery(spark, sf001):
     got = post_jobs.stream_dedupe_posts(spark, sf001, tempfile.mkdtemp(prefix="dedupe-"))
     raw = spark.read.parquet(f"{sf001}/post_stream.parquet")
