@@ -38,8 +38,8 @@ LEAST_DOCUMENTS = 10
 # still share most of them.
 MIXERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93]], np.uint64)
 MARKS = ["mark_1", "mark_2", "mark_3"]
-# The beginning of a long line is enough to tell it.
-MARKED_CHARACTERS = 4096
+# Runs of a long line hashed at a time, which bounds a task's memory.
+RUNS_AT_ONCE = 1 << 16
 # Documents parsed at a time, which bounds a task's memory.
 DOCUMENTS_AT_ONCE = 1000
 # Tokens that hold a digit, an address or a link vary from line to line.
@@ -77,9 +77,10 @@ def line_rest(tokens: list[str]) -> tuple[int, list[int]]:
 
 def line_marks(line: str) -> list[int]:
     """The smallest hashes of a line's runs of eight bytes, one for each mixer."""
-    data = line[:MARKED_CHARACTERS].encode("utf-8", "replace").ljust(8)
+    data = line.encode("utf-8", "replace").ljust(8)
     runs = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    return ((runs * MIXERS).min(axis=1) >> np.uint64(1)).tolist()
+    smallest = [(runs[at:at + RUNS_AT_ONCE] * MIXERS).min(axis=1) for at in range(0, len(runs), RUNS_AT_ONCE)]
+    return (np.min(smallest, axis=0) >> np.uint64(1)).tolist()
 
 
 def document_leaves(text: str | None) -> Iterator[tuple[int, list[int], list[tuple[int, list[int]]], list[int]]]:

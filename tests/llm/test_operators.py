@@ -93,6 +93,14 @@ def test_short_templates(spark):
     assert cleaned(spark, [f"Menu\n{body}\nAll rights reserved.\nPage {i}" for i, body in enumerate(bodies)]) == bodies
 
 
+def test_documents_are_told_by_their_whole_text(spark):
+    # Made-up pages of one long line each, which begin alike and then differ.
+    rng = random.Random(12)
+    opening = words(rng, 1000)
+    bodies = [f"{opening} {words(rng, 9000)}" for _ in range(20)]
+    assert cleaned(spark, [f"{body}\nAll rights reserved." for body in bodies]) == bodies
+
+
 def test_sentences_that_only_begin_alike_stay(spark):
     rng = random.Random(11)
     texts = [f"{words(rng, 30)}\nIn this paper we present a new approach {words(rng, 12)}" for _ in range(15)]
