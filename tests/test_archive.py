@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,25 @@ def test_topics_follow_the_words(spark, tmp_path):
     assert topic["again"] == topic["sea-1"] and 0 <= topic["new"] < 3
     words = topics.typical_words(spark, model).where(F.col("topic") == topic["sky-1"]).collect()
     assert len(words) == 10 and all(r.word.startswith("sky") for r in words)
+
+
+def test_members_by_common_and_rare_words(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Made-up vectors: few words that most use, many that few use, and a member and a post without any.
+    def table(key: str, names: list) -> tuple[pa.Table, np.ndarray]:
+        full = rng.integers(1, 9, (len(names), 60)) * (rng.random((len(names), 60)) < np.r_[[0.8] * 5, [0.04] * 55])
+        full[3] = 0
+        words = [np.flatnonzero(row).tolist() for row in full]
+        weights = [row[row > 0].astype(float).tolist() for row in full]
+        return pa.table({key: names, "words": pa.array(words, pa.list_(pa.int64())),
+                         "weights": pa.array(weights, pa.list_(pa.float64()))}), full
+
+    members, m = table("author", [f"m{i:03}" for i in range(80)])
+    posts, p = table("post_id", list(range(30)))
+    norms = np.outer(np.linalg.norm(p, axis=1), np.linalg.norm(m, axis=1))
+    cosines = np.round(np.divide(p @ m.T, norms, out=np.zeros(norms.shape), where=norms > 0), 6)
+    expected = [(i, f"m{j:03}", row[j]) for i, row in enumerate(cosines)
+                for j in np.argsort(-row, kind="stable")[:3] if row[j] > 0]
+    monkeypatch.setattr(experts, "PAIRS_AT_ONCE", 400)
+    found = experts.best_members(posts, members, 3).to_pylist()
+    assert [(r["post_id"], r["author"], r["similarity"]) for r in found] == expected
