@@ -106,8 +106,13 @@ def fit_multiclass(train: DataFrame, num_features: int = DEFAULT_FEATURES,
     hashing, lr = regression("class_index", num_features, reg, max_iter, family)
     data = train.select(text_col, with_class_count(mapping.index_of(label_col), "class_index",
                                                    len(mapping.labels)))
-    model = Pipeline(stages=[tokenizer_stage(text_col), hashing, lr]).fit(data)
-    return model, mapping
+    # The fit reads its rows more than once; the text is taken apart only once.
+    tokenizer = tokenizer_stage(text_col)
+    features = hashing.transform(tokenizer.transform(data)).select("features", "class_index").persist()
+    try:
+        return PipelineModel(stages=[tokenizer, hashing, lr.fit(features)]), mapping
+    finally:
+        features.unpersist()
 
 
 def coefficient_rows(spark: SparkSession, model: PipelineModel, mapping: ClassMapping) -> DataFrame:

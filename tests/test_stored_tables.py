@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiclass.plans import corpus_jobs
-from lexiclass.sources import sinks
+from lexiclass.sources import sinks, tables
 from lexiclass.streaming import labels, posts
 
 
@@ -55,3 +55,11 @@ def test_append_adds_each_line_once(spark, sf0001, tmp_path):
 def test_empty_histogram_reads_back(spark, tmp_path):
     hist = spark.createDataFrame([], "dataset string, outcome string, confidence double, n long")
     assert sinks.write_histogram_folders(spark, hist, str(tmp_path / "report")).count() == 0
+
+
+def test_one_row_group_is_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "INPUT_PARTITIONS", "spark.lexiclass.unset")
+    rows = spark.range(0, 1_000_000, 1, 1).withColumn("x", F.rand(1))
+    dealt = tables.spread(rows).withColumn("task", F.spark_partition_id())
+    dealt = dealt.groupBy("task").agg(F.count("*").alias("n"), F.countDistinct("x")).collect()
+    assert len(dealt) > 1 and sum(r["n"] for r in dealt) == 1_000_000
