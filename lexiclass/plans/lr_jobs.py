@@ -81,7 +81,7 @@ def _tuning_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 def cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 9-setting grid on the training lines; saves the refitted best model."""
     out_dir = out_dir or scratch_path(spark, "lr_tuning")
-    result = logistic.cross_validate(spark, _tuning_rows(spark, data_dir))
+    result = logistic.cross_validate(spark, tables.spread(_tuning_rows(spark, data_dir)))
     result.model.save(f"{out_dir}/best_model")
     result.metrics.write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
@@ -93,7 +93,7 @@ def tune_and_predict(spark: SparkSession, data_dir: str, out_dir: str, seed: int
     Writes ``metrics``, ``best_model`` and ``predictions`` under ``out_dir``
     and returns the predictions read back.
     """
-    result = logistic.cross_validate(spark, _tuning_rows(spark, data_dir, seed))
+    result = logistic.cross_validate(spark, tables.spread(_tuning_rows(spark, data_dir, seed)))
     result.metrics.write.parquet(f"{out_dir}/metrics")
     result.model.save(f"{out_dir}/best_model")
     lines = line_ops.parse_unlabeled_lines(_out_lines(spark, data_dir))
