@@ -95,3 +95,10 @@ def test_murmur_buckets(spark):
     df = spark.createDataFrame([(1, ["psu"]), (2, ["dell", "dell"])], "doc_id long, words array<string>")
     rows = sorted(tuple(r) for r in murmur_bucket_counts(df, "words", 10000).collect())
     assert rows == [(1, 6510, 1), (2, 649, 2)]
+
+
+def test_counting_buckets_hashes_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "b a b a b"), (2, ""), (3, None)], "doc_id long, text string")
+    counts = explode_bucket_counts(with_ngram_buckets(docs, "text", 10000))
+    assert sum(r.tf for r in counts.collect()) == 9
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
