@@ -97,6 +97,14 @@ def test_murmur_buckets(spark):
     assert rows == [(1, 6510, 1), (2, 649, 2)]
 
 
+def test_hashing_some_documents_at_a_time(spark):
+    rows = [("a b c d e f g h",), (None,), ("",), ("a b",), ("one",), ("b c d " * 9,), (None,)]
+    docs = spark.createDataFrame(rows, "text string").coalesce(1).select(word_parts("text").alias("parts"))
+    found = docs.select(ngram_buckets("parts", 1000, 4), ngram_buckets("parts", 1000)).collect()
+    assert [a for a, _ in found] == [b for _, b in found]
+    assert [a and len(a) for a, _ in found] == [15, None, [], 3, 1, 53, None]
+
+
 def test_counting_buckets_hashes_each_text_once(spark):
     docs = spark.createDataFrame([(1, "b a b a b"), (2, ""), (3, None)], "doc_id long, text string")
     counts = explode_bucket_counts(with_ngram_buckets(docs, "text", 10000))
