@@ -15,7 +15,7 @@ from lexiclass.streaming.labels import LabelTable
 def feed(sf001):
     folder = tempfile.mkdtemp(prefix="feed-")
     for t in ("labeled_lines", "label_index", "post_labels"):
-        shutil.copy(os.path.join(sf001, f"{t}.parquet"), folder)
+        shutil.copyfile(os.path.join(sf001, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
     table = pq.read_table(os.path.join(sf001, "post_stream.parquet"))
     half = table.num_rows // 2
     pq.write_table(table.slice(0, half), os.path.join(folder, "post_stream.parquet"))
