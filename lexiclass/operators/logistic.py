@@ -5,9 +5,10 @@ model) -> ``HashingTF`` (MurmurHash3 buckets) -> ``LogisticRegression``
 without intercept and with an L2 penalty. Class labels are mapped to
 0..K-1 in ascending order and back, so any set of numeric labels works.
 
-Grid search tokenizes once: the words are checkpointed to the session's
-checkpoint folder and the search tunes only the hashing and regression
-stages, in parallel, on fold columns fixed by a hash of the document id.
+Grid search tokenizes once and hashes once per bucket count: the features are
+checkpointed to the session's checkpoint folder, and the search chooses among
+them and the penalties, in parallel, on fold columns fixed by a hash of the
+document id.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, SQLTransformer
@@ -48,10 +49,15 @@ def tokenizer_stage(text_col: str = "text", words_col: str = "words") -> SQLTran
         "FROM __THIS__"))
 
 
+def hashing_stage(num_features: int, output_col: str = "features") -> HashingTF:
+    """Counts of the words in hash buckets."""
+    return HashingTF(inputCol="words", outputCol=output_col, numFeatures=num_features)
+
+
 def regression(label_col: str, num_features: int, reg: float, max_iter: int,
                family: str = "auto") -> tuple[HashingTF, LogisticRegression]:
     """The hashing and logistic regression stages (no intercept, L2 penalty)."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
+    hashing = hashing_stage(num_features)
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, fitIntercept=False,
                             regParam=reg, elasticNetParam=0.0, maxIter=max_iter, family=family)
     return hashing, lr
@@ -175,25 +181,29 @@ def cross_validate(spark: SparkSession, train: DataFrame, target_col: str = "tar
     """
     checkpoint_root(spark)
     tokenizer = tokenizer_stage(text_col)
-    words = (tokenizer.transform(train)
-             .select("words", with_class_count(F.col(target_col).cast("double"), "target", 2),
-                     F.col(fold_col).cast("int").alias("fold"))
-             .checkpoint(eager=True))
-    hashing, lr = regression("target", grid_features[0], grid_reg[0], max_iter, "binomial")
-    grid = (ParamGridBuilder().addGrid(hashing.numFeatures, list(grid_features))
+    hashed = tokenizer.transform(train)
+    # Every fit of the search reads features; they are the same for all penalties and folds.
+    for n in grid_features:
+        hashed = hashing_stage(n, f"features_{n}").transform(hashed)
+    features = (hashed.select(*[f"features_{n}" for n in grid_features],
+                              with_class_count(F.col(target_col).cast("double"), "target", 2),
+                              F.col(fold_col).cast("int").alias("fold"))
+                .checkpoint(eager=True))
+    _, lr = regression("target", grid_features[0], grid_reg[0], max_iter, "binomial")
+    grid = (ParamGridBuilder().addGrid(lr.featuresCol, [f"features_{n}" for n in grid_features])
             .addGrid(lr.regParam, list(grid_reg)).build())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="target",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=Pipeline(stages=[hashing, lr]), estimatorParamMaps=grid,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
                         evaluator=evaluator, foldCol="fold", parallelism=parallelism)
-    cv_model = cv.fit(words)
-    settings = [(int(m[hashing.numFeatures]), float(m[lr.regParam])) for m in grid]
+    cv_model = cv.fit(features)
+    settings = [(n, float(reg)) for n in grid_features for reg in grid_reg]
     # A fold without both classes has no AUC; such a setting cannot win.
     scores = [None if math.isnan(a) else float(a) for a in cv_model.avgMetrics]
     best_i = max(range(len(scores)), key=lambda i: (scores[i] is not None, scores[i] or 0.0, -i))
     rows = [(f, r, a, i == best_i) for i, ((f, r), a) in enumerate(zip(settings, scores))]
     metrics = spark.createDataFrame(
         rows, "num_features int, reg_param double, avg_auc double, best boolean")
-    best = cv_model.bestModel
-    full = PipelineModel(stages=[tokenizer, *best.stages])
+    best = cv_model.bestModel.setFeaturesCol("features")
+    full = PipelineModel(stages=[tokenizer, hashing_stage(best.numFeatures), best])
     return TuningResult(metrics, full)

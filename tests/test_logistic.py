@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lexiclass.operators import logistic
 from lexiclass.operators.evaluation import auc_by_group
 from lexiclass.plans import lr_jobs
 
@@ -80,3 +81,16 @@ def test_saved_predictions_cover_the_held_out_lines(spark, sf0001, tmp_path):
         assert low >= 0 and high >= 0 and abs(low + high - 1) < 1e-9 and r["prediction"] == float(high > 0.5)
     stored = sinks.read_predictions(spark, f"{tmp_path}/predictions").collect()
     assert sorted(map(str, stored)) == sorted(map(str, returned))
+
+
+def test_search_fits_on_features_hashed_beforehand(spark, monkeypatch):
+    given, fit = [], logistic.CrossValidator.fit
+    monkeypatch.setattr(logistic.CrossValidator, "fit", lambda self, data: given.append(data.columns) or fit(self, data))
+    rows = [(f"{'good' if i % 2 else 'bad'} w{i % 7}", float(i % 2), i % 3) for i in range(60)]
+    train = spark.createDataFrame(rows, "text string, target double, fold int")
+    found = logistic.cross_validate(spark, train, grid_features=(500, 100), grid_reg=(0.01, 1.0))
+    assert given == [["features_500", "features_100", "target", "fold"]]
+    assert [tuple(r) for r in found.metrics.collect()] == [
+        (500, 0.01, 1.0, True), (500, 1.0, 1.0, False), (100, 0.01, 1.0, False), (100, 1.0, 1.0, False)]
+    scored = logistic.binary_probability(found.model, train, ("target",)).collect()
+    assert all(r["prediction"] == r["target"] for r in scored)
