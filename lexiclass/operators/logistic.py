@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, SQLTransformer
@@ -95,6 +95,11 @@ def class_mapping(df: DataFrame, label_col: str = "label") -> ClassMapping:
     return ClassMapping(labels)
 
 
+def with_features(df: DataFrame, num_features: int = DEFAULT_FEATURES, text_col: str = "text") -> DataFrame:
+    """Add ``features``, the counts of the text's words in hash buckets."""
+    return hashing_stage(num_features).transform(tokenizer_stage(text_col).transform(df)).drop("words")
+
+
 def fit_multiclass(train: DataFrame, num_features: int = DEFAULT_FEATURES,
                    reg: float = DEFAULT_REG, max_iter: int = DEFAULT_MAX_ITER,
                    label_col: str = "label", text_col: str = "text",
@@ -104,21 +109,31 @@ def fit_multiclass(train: DataFrame, num_features: int = DEFAULT_FEATURES,
     ``most_coefficients`` bounds classes x buckets, which every task and Spark's
     driver hold at 8 bytes each. Raise it with their memory, or use fewer buckets.
     """
+    # The fit reads its rows more than once; the text is taken apart only once.
+    features = with_features(train.select(label_col, text_col), num_features, text_col).drop(text_col).persist()
+    try:
+        return fit_features(features, num_features, reg, max_iter, label_col, text_col, most_coefficients)
+    finally:
+        features.unpersist()
+
+
+def fit_features(train: DataFrame, num_features: int = DEFAULT_FEATURES,
+                 reg: float = DEFAULT_REG, max_iter: int = DEFAULT_MAX_ITER,
+                 label_col: str = "label", text_col: str = "text",
+                 most_coefficients: int = MAX_COEFFICIENTS) -> tuple[PipelineModel, ClassMapping]:
+    """:func:`fit_multiclass` on the stored rows of :func:`with_features`.
+
+    The model still takes texts; its last stage alone takes ``features``.
+    """
     mapping = class_mapping(train, label_col)
     if len(mapping.labels) * num_features > most_coefficients:
         raise ValueError(f"{len(mapping.labels)} classes x {num_features} buckets exceed "
                          f"most_coefficients = {most_coefficients}")
     family = "multinomial" if len(mapping.labels) > 2 else "binomial"
     hashing, lr = regression("class_index", num_features, reg, max_iter, family)
-    data = train.select(text_col, with_class_count(mapping.index_of(label_col), "class_index",
-                                                   len(mapping.labels)))
-    # The fit reads its rows more than once; the text is taken apart only once.
-    tokenizer = tokenizer_stage(text_col)
-    features = hashing.transform(tokenizer.transform(data)).select("features", "class_index").persist()
-    try:
-        return PipelineModel(stages=[tokenizer, hashing, lr.fit(features)]), mapping
-    finally:
-        features.unpersist()
+    data = train.select("features", with_class_count(mapping.index_of(label_col), "class_index",
+                                                     len(mapping.labels)))
+    return PipelineModel(stages=[tokenizer_stage(text_col), hashing, lr.fit(data)]), mapping
 
 
 def coefficient_rows(spark: SparkSession, model: PipelineModel, mapping: ClassMapping) -> DataFrame:
@@ -143,7 +158,7 @@ def coefficient_rows(spark: SparkSession, model: PipelineModel, mapping: ClassMa
     return spark.createDataFrame(table, "label double, bucket int, coefficient double")
 
 
-def predict_classes(model: PipelineModel, mapping: ClassMapping, df: DataFrame,
+def predict_classes(model: Model, mapping: ClassMapping, df: DataFrame,
                     keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(keep..., probability array in class order, prediction label)."""
     scored = model.transform(df)

@@ -63,13 +63,23 @@ def lr_train_file(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
 
 
 def lr_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every ``out`` line (label ignored) with the saved model."""
-    if model_dir is None:
-        model_dir = scratch_path(spark, "lr_model")
-        train_model(spark, _out_lines(spark, data_dir), model_dir)
+    """Score every ``out`` line (label ignored) with the saved model.
+
+    Without ``model_dir`` the model is first fitted on the same lines and saved.
+    The words of each line are then counted once, for the fit and the scores.
+    """
+    lines = _out_lines(spark, data_dir)
+    if model_dir is not None:
+        model, mapping = load_model(spark, model_dir)
+        texts = tables.spread(line_ops.parse_unlabeled_lines(lines))
+        return logistic.predict_classes(model, mapping, texts.select("doc_id", "text"))
+    model_dir = scratch_path(spark, "lr_model")
+    parsed = line_ops.with_label_and_text(lines).select(F.col("line_id").alias("doc_id"), "label", "text")
+    logistic.with_features(tables.spread(parsed)).drop("text").write.parquet(f"{model_dir}/features")
+    features = spark.read.parquet(f"{model_dir}/features")
+    save_model(spark, *logistic.fit_features(features.where(F.col("label").isNotNull())), model_dir)
     model, mapping = load_model(spark, model_dir)
-    lines = tables.spread(line_ops.parse_unlabeled_lines(_out_lines(spark, data_dir)))
-    return logistic.predict_classes(model, mapping, lines.select("doc_id", "text"))
+    return logistic.predict_classes(model.stages[-1], mapping, features.select("doc_id", "features"))
 
 
 def _tuning_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

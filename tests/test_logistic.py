@@ -94,3 +94,17 @@ def test_search_fits_on_features_hashed_beforehand(spark, monkeypatch):
         (500, 0.01, 1.0, True), (500, 1.0, 1.0, False), (100, 0.01, 1.0, False), (100, 1.0, 1.0, False)]
     scored = logistic.binary_probability(found.model, train, ("target",)).collect()
     assert all(r["prediction"] == r["target"] for r in scored)
+
+
+def test_words_are_counted_once_for_fit_and_scores(spark, tmp_path, monkeypatch):
+    given, predict = [], logistic.predict_classes
+    monkeypatch.setattr(logistic, "predict_classes", lambda m, c, df: given.append(df.columns) or predict(m, c, df))
+    monkeypatch.setattr(lr_jobs, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
+    values = [f"{i % 3}|||{'red green blue'.split()[i % 3]} w{i % 5}" for i in range(60)] + ["none|||Red", "1|||", "red"]
+    spark.createDataFrame([(i, "out", v) for i, v in enumerate(values)], "line_id long, file string, value string") \
+        .write.parquet(f"{tmp_path}/labeled_lines.parquet")
+    fitted = lr_jobs.lr_predict(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert given == [["doc_id", "features"]]
+    assert [r["doc_id"] for r in fitted] == list(range(63))
+    assert [r["prediction"] for r in fitted[:61]] == [float(i % 3) for i in range(60)] + [0.0]
+    assert fitted == lr_jobs.lr_predict(spark, str(tmp_path), f"{tmp_path}/lr_model").orderBy("doc_id").collect()
