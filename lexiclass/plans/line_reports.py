bucket_collisions: split each text into terms once

Symptom: the job split every text into its terms twice, the first time before the texts were dealt out over the cores.
Evidence: the plan had the whole term expression in a filter above the scan; on 75,000 lines that stage took 26 s of task time, and the job 1814 JVM CPU seconds per input GB.
Fix: terms are exploded with explode_outer, for which Spark infers no such filter, and the null terms of lines without words are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 880 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 6212 -> 3784 s, shuffle 11.27 -> 11.27 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 78 -> 55 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1131 -> 846 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 40 -> 48 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -124,9 +124,15 @@ def hashing_tf_lr(spark: SparkSession, data_dir: str, num_features: int = LR_BUC
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str, num_features: int = NB_BUCKETS) -> DataFrame:
-    """Buckets holding two or more distinct terms, with their occurrences."""
+    """Buckets holding two or more distinct terms, with their occurrences.
+
+    ``explode`` would have Spark look for lines without terms before the texts
+    are dealt out, which splits every text a second time. ``explode_outer``
+    keeps such lines, and their null term is dropped instead.
+    """
     per_term = (with_ngram_terms(_texts(spark, data_dir), "text")
-                .select(F.explode("terms").alias("term"))
+                .select(F.explode_outer("terms").alias("term"))
+                .where(F.col("term").isNotNull())
                 .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
                 .withColumn("bucket", java_hash_bucket("term", num_features)))
     return (per_term.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_terms"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiclass.operators import lines as line_ops
+from lexiclass.plans import line_reports
 
 CASES = [
     # value, label, text
@@ -78,3 +79,19 @@ def test_truncate_drops_text_after_second_separator(spark):
     assert [r["text"] for r in labeled] == ["a", "c", ""]
     unlabeled = line_ops.parse_unlabeled_lines(df, truncate=True).orderBy("doc_id").collect()
     assert [r["text"] for r in unlabeled] == ["a", "c", ""]
+
+
+def stored_lines(spark, folder, values):
+    """A data folder with these lines, of which the second and third share their id."""
+    rows = [(1 if i == 2 else i, "out", v) for i, v in enumerate(values)]
+    (spark.createDataFrame(rows, "line_id long, file string, value string")
+     .write.parquet(f"{folder}/labeled_lines.parquet"))
+    return str(folder)
+
+
+def test_bucket_collisions_split_each_text_once(spark, tmp_path):
+    folder = stored_lines(spark, tmp_path, ["1|||Aa b", "2|||aa", "2|||aa", "1|||", "1|||?!", "no text", None])
+    found = line_reports.bucket_collisions(spark, folder, 10)
+    # aa (three times) and 'aa b' share bucket 4; b is alone in bucket 8.
+    assert [tuple(r) for r in found.collect()] == [(4, 2, 4)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("regexp_extract_all") == 1
