dedup_positional_terms: compare only the terms of one position

Symptom: listing positional terms without repeats took several times the CPU of splitting the texts into words.
Evidence: every term of a line was built in interpreted lambdas, joined to its position as text, hashed among all terms of the line and taken apart again; 1351 JVM CPU seconds per input GB on 75,000 lines.
Fix: each position becomes a row with its one or two terms, built by compiled code, and repeats are removed within that row. shingles shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 553 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 73 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4854 -> 2855 s, shuffle 3.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 80 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 847 -> 579 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 63 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -79,36 +79,28 @@ def analyze_ngrams_leaked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _positional_terms(df: DataFrame, parts_col: str = "parts") -> DataFrame:
-    """(doc_id, pos, term) for every unigram and bigram of the parts."""
-    per_position = F.transform(pairs_with_next(F.col(parts_col)), lambda z, i: F.when(
-        z["nxt"].isNull(), F.array(F.struct(i.alias("pos"), z["x"].alias("term"))))
-        .otherwise(F.array(F.struct(i.alias("pos"), z["x"].alias("term")),
-                           F.struct(i.alias("pos"),
-                                    F.concat(z["x"], F.lit(" "), z["nxt"]).alias("term")))))
-    return df.withColumn("_terms", F.flatten(per_position))
+    """(doc_id, pos, terms): the unigram and bigram that begin at each of the parts."""
+    positions = df.select("doc_id", F.posexplode_outer(pairs_with_next(F.col(parts_col))).alias("pos", "pair"))
+    part, following = F.col("pair.x"), F.col("pair.nxt")
+    return positions.select("doc_id", "pos", F.when(following.isNull(), F.array(part)).otherwise(
+        F.array(part, F.concat(part, F.lit(" "), following))).alias("terms"))
 
 
 def shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and bigram terms of every line with their positions."""
     docs = _positional_terms(_texts(spark, data_dir).select("doc_id", word_parts("text").alias("parts")))
-    return (docs.select("doc_id", F.explode_outer("_terms").alias("t"))
-                .where(F.col("t").isNotNull())
-                .select("doc_id", F.col("t.pos").cast("int").alias("pos"), F.col("t.term").alias("term")))
+    return docs.select("doc_id", "pos", F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
 
 
 def dedup_positional_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional terms with same-position repeats removed.
 
-    Repeats are removed inside each line with ``array_distinct`` over
-    ``pos<U+0001>term`` strings (hash-based), so the terms are not shuffled.
+    Only the terms of one position are compared with each other, so they are
+    not shuffled.
     """
     docs = _positional_terms(_texts(spark, data_dir).select("doc_id", word_parts("text").alias("parts")))
-    keys = F.array_distinct(F.transform("_terms", lambda t: F.concat(
-        t["pos"].cast("string"), F.lit("\u0001"), t["term"])))
-    return (docs.select("doc_id", F.explode_outer(keys).alias("k"))
-                .where(F.col("k").isNotNull())
-                .select("doc_id", F.substring_index("k", "\u0001", 1).cast("int").alias("pos"),
-                        F.expr("substr(k, instr(k, '\u0001') + 1)").alias("term")))
+    return (docs.select("doc_id", "pos", F.explode_outer(F.array_distinct("terms")).alias("term"))
+                .where(F.col("term").isNotNull()))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, num_features: int = NB_BUCKETS) -> DataFrame:

@@ -95,3 +95,19 @@ def test_bucket_collisions_split_each_text_once(spark, tmp_path):
     # aa (three times) and 'aa b' share bucket 4; b is alone in bucket 8.
     assert [tuple(r) for r in found.collect()] == [(4, 2, 4)]
     assert found._jdf.queryExecution().sparkPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_positional_terms_of_odd_lines(spark, tmp_path, monkeypatch):
+    folder = stored_lines(spark, tmp_path, ["1|||A b a", "2|||x", "2|||x", "1|||", "1|||?!", "no text", None])
+    found = line_reports.dedup_positional_terms(spark, folder)
+    rows = sorted(tuple(r) for r in found.collect())
+    assert rows == [(0, 0, "a"), (0, 0, "a b"), (0, 1, "b"), (0, 1, "b a"), (0, 2, "a"), (1, 0, "x"), (1, 0, "x")]
+    assert rows == sorted(tuple(r) for r in line_reports.shingles(spark, folder).collect())
+    # No lambda runs for every term of a line.
+    assert "transform(" not in found._jdf.queryExecution().sparkPlan().toString()
+
+    repeats = spark.createDataFrame([(1, 0, ["a", "a b", "a"]), (1, 1, ["a"]), (2, 0, None)],
+                                    "doc_id long, pos int, terms array<string>")
+    monkeypatch.setattr(line_reports, "_positional_terms", lambda docs: repeats)
+    assert sorted(tuple(r) for r in line_reports.dedup_positional_terms(spark, folder).collect()) == [
+        (1, 0, "a"), (1, 0, "a b"), (1, 1, "a")]
