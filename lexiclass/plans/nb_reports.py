suspect_labels: score each line once

Symptom: the model ran up to three times on every line that it scored.
Evidence: the filter on the suggested class was moved below the scores, so the plan held the model twice in a filter and once more in the projection; on 75,000 lines this stage took 39 s of task time.
Fix: a line yields its differing suggestion or nothing, and the lines without one are dropped afterwards, so the model stands in the plan once per fold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 868 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.63 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6078 -> 3790 s, shuffle 3.89 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 21.58 -> 21.58 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -463,8 +463,10 @@ def suspect_labels(spark: SparkSession, data_dir: str, seed: int = 42, folds: in
     for fold in range(folds):
         own = docs.where((F.col("fold") == fold) & (F.size("buckets") > 0))
         sd = fit_and_score(docs.where(F.col("fold") != fold), own)
-        rows = sd.docs.select(
-            "doc_id", "label", sd.scorer.class_at(best).alias("suggested"),
-            (F.col("scores")[best] - F.get("scores", F.col("label_idx"))).alias("margin"))
+        suggested = sd.scorer.class_at(best)
+        margin = F.col("scores")[best] - F.get("scores", F.col("label_idx"))
+        # As in outcome_rows: a filter on the suggested class itself would score each line again.
+        other = F.when(F.col("label") != suggested, F.array(F.struct(suggested.alias("suggested"), margin.alias("margin"))))
+        rows = sd.docs.select("doc_id", "label", F.explode_outer(other).alias("other"))
         suspects = rows if suspects is None else suspects.unionAll(rows)
-    return suspects.where("label != suggested")
+    return suspects.where(F.col("other").isNotNull()).select("doc_id", "label", "other.suggested", "other.margin")

@@ -36,4 +36,8 @@ def test_suspect_labels_lead_the_given_ones(spark, sf0001):
     values = [f"{c}|||{w} {w} {i}" for c, w in ((1, "sail"), (2, "rail")) for i in range(30)] + ["2|||sail sail sail"]
     (spark.createDataFrame(list(enumerate(values)), "line_id long, value string").withColumn("file", F.lit("out"))
      .write.parquet(f"{planted}/labeled_lines.parquet"))
-    assert [(r.doc_id, r.suggested) for r in nb_reports.suspect_labels(spark, planted).collect()] == [(60, 1.0)]
+    found = nb_reports.suspect_labels(spark, planted)
+    assert [(r.doc_id, r.suggested) for r in found.collect()] == [(60, 1.0)]
+    # The model runs in the projection alone; a filter that repeats it would score each line twice.
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("UDF(" in step for step in plan) and not any("Filter" in step and "UDF(" in step for step in plan)
