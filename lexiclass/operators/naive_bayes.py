suspect_labels: sum up each fold once for all models

Symptom: the lines were read again for every fold's model, twice to fit it, though any two models share a third of the lines.
Evidence: nine scans of the stored lines; 746,373 rows read for 75,000 lines, and 1666 JVM CPU seconds per input GB.
Fix: the term counts of each fold are added up once per class, and a model is fitted on the sums of the other folds. The fit takes such sums as weighted documents and gives the same model.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 868 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.63 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6078 -> 3790 s, shuffle 3.89 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 21.58 -> 21.58 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,6 +23,8 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.classification import NaiveBayesModel as SparkNaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,18 +116,44 @@ def _vocabulary_vectorizer(num_features: int, input_col: str, output_col: str) -
 
 def with_feature_vector(df: DataFrame, num_features: int, buckets_col: str = "buckets",
                         out: str = "features") -> DataFrame:
-    """Sparse term-count vector of the bucket array (JVM-side)."""
+    """Sparse term-count vector of the bucket array (JVM-side).
+
+    A column that already holds such vectors is taken over as it is.
+    """
+    if isinstance(df.schema[buckets_col].dataType, VectorUDT):
+        return df.withColumn(out, F.col(buckets_col))
     tmp = "_bucket_names"
     named = df.withColumn(tmp, F.col(buckets_col).cast("array<string>"))
     return _vocabulary_vectorizer(num_features, tmp, out).transform(named).drop(tmp)
 
 
+def class_sums(docs: DataFrame, num_features: int = NB_FEATURES, label_col: str = "label",
+               buckets_col: str = "buckets") -> DataFrame:
+    """What :func:`fit` needs to know of the documents (label, buckets).
+
+    Returns (label, buckets, n_docs), where ``buckets`` is the sum of the count
+    vectors of ``n_docs`` documents.
+    """
+    vectors = with_feature_vector(docs.select(label_col, buckets_col), num_features, buckets_col)
+    return vectors.groupBy(label_col).agg(Summarizer.sum(F.col("features")).alias(buckets_col),
+                                          F.count(F.lit(1)).alias("n_docs"))
+
+
+def _weighted_documents(sums: DataFrame, num_features: int, label_col: str, buckets_col: str) -> DataFrame:
+    """Each row of :func:`class_sums` as a document with all the terms and an
+    empty one that weighs as much as the other documents."""
+    others = sums.select(label_col, (F.col("n_docs") - 1.0).alias("weight"), F.array().cast("array<int>").alias("_none"))
+    return (sums.select(label_col, F.lit(1.0).alias("weight"), buckets_col)
+            .unionAll(with_feature_vector(others, num_features, "_none", buckets_col).drop("_none")))
+
+
 def fit(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.0,
         label_col: str = "label", buckets_col: str = "buckets") -> NaiveBayesScorer:
     """Fit the scoring model on training rows (label, buckets).
 
-    The class labels (K values) are read to the driver; everything that grows
-    with the documents stays distributed.
+    Rows with ``n_docs`` are taken for sums of that many documents, as
+    :func:`class_sums` gives them. The class labels (K values) are read to the
+    driver; everything that grows with the documents stays distributed.
     """
     classes = [r[0] for r in train.select(label_col).distinct().orderBy(label_col).collect()]
     if not classes:
@@ -134,13 +162,14 @@ def fit(train: DataFrame, num_features: int = NB_FEATURES, smoothing: float = 1.
         raise ValueError(f"{len(classes)} classes x {num_features} buckets exceed "
                          f"{MAX_MODEL_CELLS} model cells; score_by_join has no such limit")
     scorer = NaiveBayesScorer([float(c) for c in classes], num_features, None)  # type: ignore[arg-type]
-    vectors = with_feature_vector(
-        train.select(scorer.class_index(label_col).cast("double").alias("class_index"),
-                     buckets_col),
-        num_features, buckets_col)
     nb = NaiveBayes(featuresCol="features", labelCol="class_index", smoothing=smoothing,
                     modelType="multinomial")
-    scorer.model = nb.fit(vectors)
+    columns = [scorer.class_index(label_col).cast("double").alias("class_index"), F.col(buckets_col)]
+    if "n_docs" in train.columns:
+        train = _weighted_documents(train, num_features, label_col, buckets_col)
+        columns.append(F.col("weight"))
+        nb.setWeightCol("weight")
+    scorer.model = nb.fit(with_feature_vector(train.select(*columns), num_features, buckets_col))
     return scorer
 
 

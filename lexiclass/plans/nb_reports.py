@@ -82,7 +82,10 @@ def fit_and_score_by_join(train: DataFrame, scored: DataFrame, num_features: int
 
 def fit_and_score(train: DataFrame, scored: DataFrame, num_features: int = NB_FEATURES,
                   smoothing: float = 1.0) -> ScoredDocuments:
-    """Fit on ``train`` (label, buckets) and score ``scored`` (…, label, buckets)."""
+    """Fit on ``train`` (label, buckets) and score ``scored`` (…, label, buckets).
+
+    ``train`` may also hold the sums of :func:`naive_bayes.class_sums`.
+    """
     scorer = nb.fit(train, num_features, smoothing)
     docs = nb.with_scores(scored, scorer)
     docs = (docs.withColumn("label_idx", scorer.class_index("label"))
@@ -459,10 +462,15 @@ def suspect_labels(spark: SparkSession, data_dir: str, seed: int = 42, folds: in
     path = scratch_path(spark, "folded_lines")
     docs.select("doc_id", "label", "buckets", fold_number("text", seed, folds).alias("fold")).write.parquet(path)
     docs = spark.read.parquet(path)
+    # Each fold is summed up once; the model for a fold is made of the sums of the others.
+    path = scratch_path(spark, "fold_sums")
+    for fold in range(folds):
+        nb.class_sums(docs.where(F.col("fold") == fold)).write.parquet(f"{path}/fold={fold}")
+    sums = spark.read.parquet(path)
     best, suspects = nb.best_class("scores"), None
     for fold in range(folds):
         own = docs.where((F.col("fold") == fold) & (F.size("buckets") > 0))
-        sd = fit_and_score(docs.where(F.col("fold") != fold), own)
+        sd = fit_and_score(sums.where(F.col("fold") != fold), own)
         suggested = sd.scorer.class_at(best)
         margin = F.col("scores")[best] - F.get("scores", F.col("label_idx"))
         # As in outcome_rows: a filter on the suggested class itself would score each line again.

@@ -28,3 +28,12 @@ def test_join_scores_more_classes_than_a_broadcast_model_holds(spark):
     scores = nb.score_by_join(docs, *nb.fit_tables(train))
     best = scores.groupBy("doc_id").agg(F.max_by("class", "score").alias("best"), F.count("*").alias("n"))
     assert sorted(tuple(r) for r in best.collect()) == [(1, 1100.0, 1200), (2, 3.0, 1200)]
+
+
+def test_sums_of_classes_give_the_model_of_their_documents(spark):
+    # Class 2 has one document, class 3 only documents without terms.
+    docs = spark.createDataFrame([(1.0, [1, 1, 4]), (1.0, [4]), (1.0, []), (2.0, [0, 3]), (3.0, []), (3.0, [])],
+                                 "label double, buckets array<int>")
+    model, summed = nb.fit(docs, 5).model, nb.fit(nb.class_sums(docs, 5), 5).model
+    assert summed.pi.toArray() == pytest.approx(model.pi.toArray(), abs=1e-12)
+    assert summed.theta.toArray() == pytest.approx(model.theta.toArray(), abs=1e-12)
